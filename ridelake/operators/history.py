@@ -206,3 +206,39 @@ def interval_join(
         *[F.col(c) for c in facts.columns],
         *[F.col(f"__v_{c}").alias(c) for c in select],
     )
+
+
+def carry_forward_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket: str = _BUCKET,
+) -> DataFrame:
+    """Adds ``out``: the greatest non-NULL ``value`` on this or any earlier
+    row of the key (in ``order``), across the key's whole history.
+
+    Windowed per ``(key, bucket)``; the carry from earlier buckets comes from
+    a per-bucket summary, so a hot key is spread over many tasks.
+    """
+    wb = Window.partitionBy(*keys, bucket).orderBy(*_cols(order)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = df.withColumn("__in", F.max(value).over(wb))
+    summary = rows.groupBy(*keys, bucket).agg(F.max(value).alias("__bmax"))
+    wk = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, bucket, F.max("__bmax").over(wk).alias("__before"))
+    joined = rows.join(summary, [*keys, bucket], "inner")
+    return joined.select(*df.columns, F.greatest("__in", "__before").alias(out))
+
+
+def state_intervals(
+    changes: DataFrame, keys: Sequence[str], ts: str, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Each change row (one per key and ``ts``) as a state valid from ``ts``
+    to the next change of the key: adds ``valid_from`` and ``valid_to``."""
+    b = with_bucket(changes, ts, bucket_ms)
+    n = with_neighbours(b, keys, [ts], [], prev=False, nxt=True)
+    return n.select(*changes.columns, F.col(ts).alias("valid_from"),
+                    F.col(f"next_{ts}").alias("valid_to"))
