@@ -242,3 +242,31 @@ def state_intervals(
     n = with_neighbours(b, keys, [ts], [], prev=False, nxt=True)
     return n.select(*changes.columns, F.col(ts).alias("valid_from"),
                     F.col(f"next_{ts}").alias("valid_to"))
+
+
+def global_positions(df: DataFrame, order: str, n_buckets: int = 65536) -> DataFrame:
+    """Adds ``position``: 1 + the number of rows whose ``order`` is smaller
+    (the rank of the first of equal rows), exactly and without a single-task
+    window over all rows.
+
+    Rows are first counted per distinct value (combined map-side), values are
+    grouped into at most ``n_buckets`` ranges, running counts are taken
+    inside each range and across the (bounded) table of range totals.
+    """
+    counts = df.groupBy(order).agg(F.count(F.lit(1)).alias("__n"))
+    bounds = counts.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return df.withColumn("position", F.lit(None).cast("bigint"))
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    width = max(1, (hi - lo) // n_buckets + 1)
+    counts = counts.withColumn("__r", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    within = Window.partitionBy("__r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("__in", F.coalesce(F.sum("__n").over(within), F.lit(0)))
+    totals = counts.groupBy("__r").agg(F.sum("__n").alias("__t"))
+    # At most n_buckets rows: a proven bound, so one ordered pass and a
+    # broadcast are safe.
+    across = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("__r", F.coalesce(F.sum("__t").over(across), F.lit(0)).alias("__before"))
+    pos = counts.join(F.broadcast(totals), "__r").select(
+        order, (F.col("__before") + F.col("__in") + F.lit(1)).cast("bigint").alias("position"))
+    return df.join(pos, order, "inner")

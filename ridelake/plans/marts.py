@@ -95,7 +95,13 @@ def ride_facts_frame(vault: dict[str, DataFrame]) -> DataFrame:
 
 
 def route_hourly_frame(vault: dict[str, DataFrame]) -> DataFrame:
-    facts = ride_facts_frame(vault).where(F.col("route_id").isNotNull())
+    return route_hourly_from_facts(ride_facts_frame(vault), vault)
+
+
+def route_hourly_from_facts(facts: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
+    """The route mart over given ride-payment facts (rows without a route
+    are left out)."""
+    facts = facts.where(F.col("route_id").isNotNull())
     facts = facts.withColumn("hour_ts", hour_bucket("start_time"))
     facts = interval_join(facts, vault["s_routes"], "route_id", "route_id", "hour_ts",
                           ["route_number", "vehicle_type", "base_fare"])

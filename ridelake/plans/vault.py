@@ -22,6 +22,7 @@ from ridelake.model import (
     SATELLITES,
 )
 from ridelake.operators.vault import hub_rows, link_rows, merge_hub, satellite_rows
+from ridelake.session import ensure_utc
 from ridelake.sources.store import Warehouse
 from ridelake.sources.tables import changes, loadable_positions, read_table
 
@@ -32,10 +33,11 @@ VAULT_TABLES = (*HUBS, *LINKS, *SATELLITES)
 class VaultInputs:
     """Conformed inputs of one source folder, read lazily."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def changes(self, entity: str) -> DataFrame:
         if entity not in self._cache:
@@ -110,6 +112,8 @@ def load_vault(
     source_dir: str,
     tables: Iterable[str] = VAULT_TABLES,
     warehouse: Warehouse | None = None,
+    inputs: VaultInputs | None = None,
+    prefix: str = "vault",
 ) -> dict[str, DataFrame]:
     """Loads the named vault tables into the warehouse; returns them as stored.
 
@@ -117,15 +121,17 @@ def load_vault(
     satellites are rebuilt from the whole change log, so a rerun over the
     same input leaves every table unchanged.
     """
+    ensure_utc(spark)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
-    inputs = VaultInputs(spark, source_dir)
+    inputs = inputs or VaultInputs(spark, source_dir)
     stored: dict[str, DataFrame] = {}
     for name in tables:
         df = build_table(inputs, name)
+        target = f"{prefix}/{name}"
         if name.startswith("h_"):
-            existing = wh.read(f"vault/{name}") if wh.exists(f"vault/{name}") else None
+            existing = wh.read(target) if wh.exists(target) else None
             df = merge_hub(existing, df, HUB_KEYS[name[2:]])
-        stored[name] = wh.replace(f"vault/{name}", df)
+        stored[name] = wh.replace(target, df)
     return stored
 
 
