@@ -9,6 +9,7 @@ links and satellites rebuilt) and returns the tables as stored.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from ridelake.sources.store import Warehouse
 from ridelake.sources.tables import changes, loadable_positions, read_table
 
 HUBS = tuple(f"h_{e}" for e in HUB_KEYS)
+# Vault tables written at the same time.
+PARALLEL_WRITES = 6
 VAULT_TABLES = (*HUBS, *LINKS, *SATELLITES)
 
 
@@ -124,14 +127,20 @@ def load_vault(
     ensure_utc(spark)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     inputs = inputs or VaultInputs(spark, source_dir)
-    stored: dict[str, DataFrame] = {}
-    for name in tables:
-        df = build_table(inputs, name)
-        target = f"{prefix}/{name}"
+    names = list(tables)
+    plans = {name: build_table(inputs, name) for name in names}
+
+    def store(name: str) -> DataFrame:
+        df, target = plans[name], f"{prefix}/{name}"
         if name.startswith("h_"):
             existing = wh.read(target) if wh.exists(target) else None
             df = merge_hub(existing, df, HUB_KEYS[name[2:]])
-        stored[name] = wh.replace(target, df)
+        return wh.replace(target, df)
+
+    # The tables are independent Spark jobs; submitting them from several
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
+        stored = dict(zip(names, pool.map(store, names)))
     return stored
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import time
 import uuid
 
@@ -84,6 +85,7 @@ class Warehouse:
         self.root = f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}"
         self._fs = _Fs(spark, self.root)
         self._made: dict[str, list[str]] = {}
+        self._lock = threading.Lock()
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> Warehouse:
@@ -119,10 +121,11 @@ class Warehouse:
         writer.parquet(target)
         # Versions this object wrote earlier in the same run are superseded;
         # keep the one before the new version for readers still on it.
-        made = self._made.setdefault(name, [])
-        for old in made[:-1]:
+        with self._lock:
+            made = self._made.setdefault(name, [])
+            superseded, self._made[name] = made[:-1], [*made[-1:], version]
+        for old in superseded:
             self._fs.remove(f"{self.path(name)}/{old}")
-        self._made[name] = [*made[-1:], version]
         return self.spark.read.parquet(target)
 
     def write_partitions(
