@@ -42,7 +42,7 @@ def parse_rfc3339(c: str | Column) -> Column:
     impossible dates) gives NULL.
     """
     text = col(c)
-    return F.when(text.rlike(RFC3339_PATTERN), F.try_to_timestamp(F.upper(text)))
+    return F.when(text.rlike(RFC3339_PATTERN), F.upper(text).try_cast("timestamp"))
 
 
 def in_vault_range(ts: str | Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,21 +38,36 @@ class VaultInputs:
     """Conformed inputs of one source folder, read lazily."""
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, persist: bool = True):
         self.spark = spark
         self.source_dir = source_dir
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self.persist = persist
+        self._kept: list[DataFrame] = []
 
     def changes(self, entity: str) -> DataFrame:
         if entity not in self._cache:
-            self._cache[entity] = changes(self.spark, self.source_dir, entity)
+            self._cache[entity] = self._keep(changes(self.spark, self.source_dir, entity))
         return self._cache[entity]
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Inputs feed several tables; with ``persist`` they are read and
+        conformed once per load (memory first, spilling to disk)."""
+        if self.persist:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
     def positions(self) -> DataFrame:
         """Loadable GPS rows keyed by ``position_event_id``, timed by event time."""
         if "positions" not in self._cache:
             landed = read_table(self.spark, self.source_dir, POSITIONS_TABLE)
-            self._cache["positions"] = (
+            self._cache["positions"] = self._keep(
                 loadable_positions(landed)
                 .withColumnRenamed("event_id", "position_event_id")
                 .withColumn("is_deleted", F.lit(False))
@@ -139,8 +155,11 @@ def load_vault(
 
     # The tables are independent Spark jobs; submitting them from several
     # threads lets the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
-        stored = dict(zip(names, pool.map(store, names)))
+    try:
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
+            stored = dict(zip(names, pool.map(store, names)))
+    finally:
+        inputs.release()
     return stored
 
 
