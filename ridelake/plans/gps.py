@@ -29,13 +29,14 @@ EVENT_FIELDS = ["vehicle_id", "route_number", "event_type", "coordinates", "spee
                 "passengers_estimated"]
 
 
-def first_deliveries(positions: DataFrame, require_vehicle: bool = True) -> DataFrame:
-    """One row per event id from its first delivery (smallest offset), with
-    ``event_time`` parsed and ``deliveries`` counting all its rows."""
-    rows = positions.where(F.col("event_id").isNotNull())
-    if require_vehicle:
-        rows = rows.where(F.col("vehicle_id").isNotNull())
-    first = rows.groupBy("event_id").agg(
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per event id from its first delivery (smallest offset) among
+    ``rows``, with ``event_time`` parsed and ``deliveries`` counting its rows.
+
+    Callers filter ``rows`` first: the first delivery is chosen among the
+    rows a job accepts.
+    """
+    first = rows.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
         F.min(F.struct("msg_offset", *EVENT_FIELDS)).alias("__f"),
         F.count(F.lit(1)).alias("deliveries"),
     )
@@ -46,6 +47,20 @@ def first_deliveries(positions: DataFrame, require_vehicle: bool = True) -> Data
     )
 
 
+def accepted_events(positions: DataFrame, in_range: bool = False,
+                    with_route_number: bool = False) -> DataFrame:
+    """First deliveries among rows with an event id, a vehicle and a
+    parseable event time (optionally inside the stored range, optionally
+    with a reported route number)."""
+    t = parse_rfc3339("event_type")
+    cond = F.col("event_id").isNotNull() & F.col("vehicle_id").isNotNull() & t.isNotNull()
+    if in_range:
+        cond = cond & in_vault_range(t)
+    if with_route_number:
+        cond = cond & F.col("route_number").isNotNull()
+    return first_deliveries(positions.where(cond))
+
+
 def _positions(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, source_dir, POSITIONS_TABLE)
@@ -53,7 +68,7 @@ def _positions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def position_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The GPS log reduced to one row per event (its first delivery)."""
-    first = first_deliveries(_positions(spark, source_dir), require_vehicle=False)
+    first = first_deliveries(_positions(spark, source_dir))
     return first.select(
         "event_id", "vehicle_id", "route_number", "event_time",
         F.col("coordinates.latitude").alias("latitude"),
@@ -78,8 +93,8 @@ def route_states(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_intervals(dedup, ["route_id"], "change_time")
 
 
-def _timed_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_deliveries(_positions(spark, source_dir)).where(F.col("event_time").isNotNull())
+def _timed_events(spark: SparkSession, source_dir: str, **accept) -> DataFrame:
+    return accepted_events(_positions(spark, source_dir), **accept)
 
 
 def _with_capacity(spark: SparkSession, source_dir: str, events: DataFrame) -> DataFrame:
@@ -130,7 +145,7 @@ def gps_silence_gaps(spark: SparkSession, source_dir: str, max_gap_sec: float =
 def vehicle_trip_segments(spark: SparkSession, source_dir: str, gap_sec: float = 600) -> DataFrame:
     """A vehicle's events split into segments wherever the time since the
     previous event exceeds ``gap_sec``."""
-    ev = _timed_events(spark, source_dir).where(in_vault_range("event_time")).select(
+    ev = _timed_events(spark, source_dir, in_range=True).select(
         "vehicle_id", "event_id", "event_time", "speed_kmh", "passengers_estimated")
     b = with_bucket(ev, "event_time")
     order = ["event_time", "event_id"]
@@ -187,7 +202,7 @@ def gps_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def gps_route_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events whose reported route number is not the number of the route the
     vehicle was assigned at that time."""
-    ev = _timed_events(spark, source_dir).where(F.col("route_number").isNotNull()).select(
+    ev = _timed_events(spark, source_dir, with_route_number=True).select(
         "event_id", "vehicle_id", "event_time", F.col("route_number").alias("reported_number"))
     vs = vehicle_states(spark, source_dir).withColumn(
         "assigned_route_id", F.when(~F.col("is_deleted"), F.col("route_id")))
