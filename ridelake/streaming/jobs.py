@@ -229,13 +229,17 @@ def stream_arrival_lag_monitor(spark: SparkSession, source_dir: str,
     )
     table = f"{run.name}/serving"
     wh = run.wh
+    alerted: set = set()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stored = wh.replace(table, batch)
+        # One row per arrival hour over the share: a handful of rows at most.
         alerts = stored.where(F.col("late_events") > F.col("events") * F.lit(alert_share))
         for r in alerts.select("arrival_hour", "events", "late_events").collect():
-            log.warning("late GPS deliveries: %s late of %s in hour %s",
-                        r["late_events"], r["events"], r["arrival_hour"])
+            if r["arrival_hour"] not in alerted:
+                alerted.add(r["arrival_hour"])
+                log.warning("late GPS deliveries: %s late of %s in hour %s",
+                            r["late_events"], r["events"], r["arrival_hour"])
 
     q = (hourly.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", run.path("checkpoints/lag"))
