@@ -132,15 +132,50 @@ def change_points(
     before them, so comparing with the previous row equals comparing with the
     previous kept row. With ``with_valid_to`` the output gets ``valid_to``:
     the time of the next kept row of the key, NULL for the last.
+
+    One windowed pass per ``(key, bucket)`` decides every row but a bucket's
+    first and finds the next kept row inside the bucket; a per-bucket summary
+    (first row, last attributes, first kept time) decides the first rows and
+    carries the next kept time across buckets.
     """
     base = df.columns
     b = with_bucket(df, ts, bucket_ms)
-    n = with_neighbours(b, keys, [ts], attrs, prev=True)
-    kept = n.where(F.col(f"prev_{ts}").isNull() | differs(attrs)).select(*base, _BUCKET)
+    sig = F.struct(*_cols(attrs))
+    wb = Window.partitionBy(*keys, _BUCKET).orderBy(ts)
+    rows = (
+        b.withColumn("__sig", sig)
+        .withColumn("__prev", F.lag("__sig").over(wb))
+        .withColumn("__first", F.lag(ts).over(wb).isNull())
+    )
+    rows = rows.withColumn(
+        "__intra", ~F.col("__first") & ~F.col("__sig").eqNullSafe(F.col("__prev"))
+    )
+    if with_valid_to:
+        later = wb.rowsBetween(1, Window.unboundedFollowing)
+        rows = rows.withColumn("__next_in", F.min(F.when(F.col("__intra"), F.col(ts))).over(later))
+
+    summary = rows.groupBy(*keys, _BUCKET).agg(
+        F.min(F.struct(F.col(ts), F.col("__sig"))).alias("__lo"),
+        F.max(F.struct(F.col(ts), F.col("__sig"))).alias("__hi"),
+        F.min(F.when(F.col("__intra"), F.col(ts))).alias("__first_intra"),
+    )
+    wk = Window.partitionBy(*keys).orderBy(_BUCKET)
+    first_kept = F.lag("__hi").over(wk).isNull() | ~F.col("__lo.__sig").eqNullSafe(
+        F.lag("__hi").over(wk).getField("__sig"))
+    summary = summary.withColumn("__first_kept", first_kept)
+    out_cols = [*keys, _BUCKET, "__first_kept"]
+    if with_valid_to:
+        opens = F.when(F.col("__first_kept"), F.col("__lo").getField(ts)).otherwise(
+            F.col("__first_intra"))
+        summary = summary.withColumn("__opens", opens).withColumn(
+            "__next_out",
+            F.min("__opens").over(wk.rowsBetween(1, Window.unboundedFollowing)))
+        out_cols.append("__next_out")
+    joined = rows.join(summary.select(*out_cols), [*keys, _BUCKET], "inner")
+    kept = joined.where(F.when(F.col("__first"), F.col("__first_kept")).otherwise(F.col("__intra")))
     if not with_valid_to:
-        return kept.drop(_BUCKET)
-    m = with_neighbours(kept, keys, [ts], [], prev=False, nxt=True)
-    return m.select(*base, F.col(f"next_{ts}").alias("valid_to"))
+        return kept.select(*base)
+    return kept.select(*base, F.coalesce("__next_in", "__next_out").alias("valid_to"))
 
 
 def scd2_versions(

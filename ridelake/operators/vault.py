@@ -75,9 +75,12 @@ def link_rows(spec: LinkSpec, changes: DataFrame, ts: str = "change_time") -> Da
     )
 
 
-def latest_links(link: DataFrame, driving_key: str) -> DataFrame:
-    """Newest row per driving key (unique per key and ``load_date``)."""
-    rest = [c for c in link.columns if c not in (driving_key, "load_date")]
+def latest_links(link: DataFrame, driving_key: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """Newest row per driving key (unique per key and ``load_date``), with
+    ``cols`` (default: every other column). Naming the needed columns lets
+    the scan read only those."""
+    rest = list(cols) if cols is not None else [
+        c for c in link.columns if c not in (driving_key, "load_date")]
     packed = F.max(F.struct("load_date", *rest)).alias("__l")
     return link.groupBy(driving_key).agg(packed).select(
         driving_key, "__l.load_date", *[F.col(f"__l.{c}").alias(c) for c in rest]

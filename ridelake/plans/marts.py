@@ -46,9 +46,10 @@ def current_rides(vault: dict[str, DataFrame]) -> DataFrame:
     rides = vault["s_rides"].where("is_current").select(
         "ride_id", "start_time", "end_time", "fare_amount"
     )
-    route = latest_links(vault["l_ride_route"], "ride_id").select("ride_id", "route_id")
-    user = latest_links(vault["l_ride_user"], "ride_id").select("ride_id", "user_id")
-    vehicle = latest_links(vault["l_ride_vehicle"], "ride_id").select("ride_id", "vehicle_id")
+    route = latest_links(vault["l_ride_route"], "ride_id", ["route_id"]).select("ride_id", "route_id")
+    user = latest_links(vault["l_ride_user"], "ride_id", ["user_id"]).select("ride_id", "user_id")
+    vehicle = latest_links(vault["l_ride_vehicle"], "ride_id", ["vehicle_id"]).select(
+        "ride_id", "vehicle_id")
     return (
         rides.join(route, "ride_id", "left")
         .join(user, "ride_id", "left")
@@ -59,7 +60,8 @@ def current_rides(vault: dict[str, DataFrame]) -> DataFrame:
 def current_payments(vault: dict[str, DataFrame]) -> DataFrame:
     """Payments with the ride of their last non-delete change, and their
     current status and amount (NULL when the last change is a delete)."""
-    link = latest_links(vault["l_ride_payment"], "payment_id").where(F.col("ride_id").isNotNull())
+    link = latest_links(vault["l_ride_payment"], "payment_id", ["ride_id"]).where(
+        F.col("ride_id").isNotNull())
     sat = vault["s_payments"].where("is_current").select(
         "payment_id", F.col("status").alias("payment_status"),
         F.col("amount").alias("payment_amount"),
@@ -129,7 +131,8 @@ def position_facts_frame(positions: DataFrame, vault: dict[str, DataFrame]) -> D
                        "passengers_estimated")).alias("__e")
     ).select("event_id", "__e.vehicle_id", "__e.event_time", "__e.speed",
              "__e.passengers_estimated")
-    route = latest_links(vault["l_route_vehicle"], "vehicle_id").select("vehicle_id", "route_id")
+    route = latest_links(vault["l_route_vehicle"], "vehicle_id", ["route_id"]).select(
+        "vehicle_id", "route_id")
     return newest.join(route, "vehicle_id", "left").select(
         "event_id", "vehicle_id", "route_id", "event_time",
         hour_bucket("event_time").alias("hour_ts"), "speed", "passengers_estimated",

@@ -312,5 +312,5 @@ def vehicle_current_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest route assignment per vehicle and since when it holds."""
     ensure_utc(spark)
     link = link_rows(LINKS["l_route_vehicle"], changes(spark, source_dir, "vehicles"))
-    return latest_links(link, "vehicle_id").select(
+    return latest_links(link, "vehicle_id", ["route_id"]).select(
         "vehicle_id", "route_id", F.col("load_date").alias("since"))
