@@ -17,16 +17,19 @@ its checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import threading
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.ridelake.warehouse"
 _VERSION_PREFIX = "v-"
 _MARKER = "_SUCCESS"
+_SCHEMA = "_schema.json"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -58,6 +61,7 @@ class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self._io = jvm.org.apache.commons.io.IOUtils
         self._fs = self._path_cls(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -72,6 +76,23 @@ class _Fs:
     def remove(self, path: str) -> None:
         self._fs.delete(self._path_cls(path), True)
 
+    def write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._path_cls(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str | None:
+        p = self._path_cls(path)
+        if not self._fs.exists(p):
+            return None
+        stream = self._fs.open(p)
+        try:
+            return self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
 
 class Warehouse:
     """Tables of one source dataset under the warehouse root.
@@ -108,7 +129,16 @@ class Warehouse:
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.path(name)}/{versions[-1]}")
+        return self._read_version(f"{self.path(name)}/{versions[-1]}")
+
+    def _read_version(self, target: str) -> DataFrame:
+        """Reads a version with its stored schema, so that an empty
+        partitioned version (which has no data files) reads as empty."""
+        text = self._fs.read_text(f"{target}/{_SCHEMA}")
+        reader = self.spark.read
+        if text:
+            reader = reader.schema(StructType.fromJson(json.loads(text)))
+        return reader.parquet(target)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Writes ``df`` as the new version of ``name`` and returns that
@@ -119,6 +149,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._fs.write_text(f"{target}/{_SCHEMA}", df.schema.json())
         # Versions this object wrote earlier in the same run are superseded;
         # keep the one before the new version for readers still on it.
         with self._lock:
@@ -126,7 +157,7 @@ class Warehouse:
             superseded, self._made[name] = made[:-1], [*made[-1:], version]
         for old in superseded:
             self._fs.remove(f"{self.path(name)}/{old}")
-        return self.spark.read.parquet(target)
+        return self._read_version(target)
 
     def write_partitions(
         self, name: str, df: DataFrame, partition_by: list[str], replace_all: bool = False
