@@ -86,6 +86,14 @@ def land_topics(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str
     return landed
 
 
+def read_lake(wh: Warehouse, entity: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """One landed entity; a ``days`` range (inclusive) prunes day partitions."""
+    df = wh.read(f"lake/{entity}")
+    if days is not None:
+        df = df.where(F.col("day").between(F.lit(days[0]), F.lit(days[1])))
+    return df
+
+
 def topic_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands the change and GPS topics; reports landed rows per entity and day."""
     ensure_utc(spark)
