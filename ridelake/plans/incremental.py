@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ridelake.model import CDC_ENTITIES, SATELLITES, SatelliteSpec
 from ridelake.operators.history import global_positions
+from ridelake.operators.quantiles import exact_percentiles
 from ridelake.operators.vault import satellite_rows
 from ridelake.plans import marts
 from ridelake.plans.vault import VaultInputs, load_vault
@@ -58,7 +59,8 @@ class SatelliteLoader:
 
 
 def _median_offset(df: DataFrame) -> float:
-    return df.agg(F.percentile("msg_offset", F.lit(0.5)).alias("m")).first()["m"]
+    """Exact median offset, without collecting all distinct offsets in one task."""
+    return exact_percentiles(df, [], "msg_offset", {"m": 0.5}).first()["m"]
 
 
 def vault_incremental_load(spark: SparkSession, source_dir: str,

@@ -24,6 +24,7 @@ from ridelake.operators.history import (
     with_bucket,
     with_neighbours,
 )
+from ridelake.operators.quantiles import exact_percentiles
 from ridelake.operators.vault import latest_links, link_rows, satellite_rows
 from ridelake.model import LINKS
 from ridelake.session import ensure_utc
@@ -162,14 +163,18 @@ def ride_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     r = live_rides(spark, source_dir).where(F.col("route_id").isNotNull()).withColumn(
         "d", seconds_between("start_time", "end_time"))
     ok = F.when(F.col("d") >= 0, F.col("d"))
-    return r.groupBy("route_id").agg(
+    counts = r.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.count("d").alias("finished"),
         F.count_if(F.col("d") < 0).alias("negative"),
         F.avg(ok).alias("avg_sec"),
-        F.percentile(ok, F.lit(0.5)).alias("p50_sec"),
-        F.percentile(ok, F.lit(0.95)).alias("p95_sec"),
     )
+    # Durations are microsecond-precise: exact percentiles without a
+    # per-route in-memory map of distinct values.
+    pct = exact_percentiles(r.select("route_id", ok.alias("d")), ["route_id"], "d",
+                            {"p50_sec": 0.5, "p95_sec": 0.95})
+    return counts.join(pct, "route_id", "left").select(
+        "route_id", "rides", "finished", "negative", "avg_sec", "p50_sec", "p95_sec")
 
 
 def active_riders_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -135,3 +135,23 @@ def test_latest_per_key_time_collapses_copies(spark):
     got = sorted((r.t, r.a) for r in latest_per_key_time(df, ["k"], "t", "o").collect())
     assert got == [(ts(0), "a"), (ts(1), "c")]
     assert F is not None
+
+
+def test_exact_percentiles_match_spark_percentile(spark):
+    from ridelake.operators.quantiles import exact_percentiles
+
+    rnd = random.Random(7)
+    rows = [(rnd.randrange(3), rnd.choice([None, rnd.randrange(50) / 4, rnd.random() * 1000]))
+            for _ in range(400)] + [(9, 5.0), (8, None)]
+    df = spark.createDataFrame(rows, "g long, v double")
+    probs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs, n_buckets=4).collect()}
+    want = df.groupBy("g").agg(*[F.percentile("v", F.lit(p)).alias(n) for n, p in probs.items()])
+    for w in want.collect():
+        if w.p50 is None:
+            assert w.g not in got
+            continue
+        for n in probs:
+            assert abs(got[w.g][n] - w[n]) < 1e-9, (w.g, n)
+    whole = exact_percentiles(df, [], "v", {"m": 0.5}).first()["m"]
+    assert abs(whole - df.agg(F.percentile("v", F.lit(0.5))).first()[0]) < 1e-9
