@@ -29,33 +29,64 @@ from ridelake.sources.store import Warehouse
 from ridelake.sources.tables import changes
 
 
+# Partition column holding the hash bucket of a satellite's key.
+BUCKET = "key_bucket"
+
+
 class SatelliteLoader:
     """A satellite kept in the warehouse with the change rows it was built from.
 
-    ``merge`` appends a batch to the change store (rows already stored are
-    skipped) and rebuilds the versions of the keys the batch touches.
+    Both tables are partitioned by a hash bucket of the business key.
+    ``merge`` appends the batch's new rows to the change store (rows already
+    stored are skipped), rebuilds the versions of the keys the batch touches
+    from their whole stored history, and rewrites only the touched buckets of
+    the satellite, so the cost of a batch follows the batch, not the history.
+    Rerunning a batch changes nothing.
     """
 
-    def __init__(self, wh: Warehouse, spec: SatelliteSpec, name: str):
-        self.wh, self.spec = wh, spec
+    def __init__(self, wh: Warehouse, spec: SatelliteSpec, name: str, buckets: int = 64):
+        self.wh, self.spec, self.buckets = wh, spec, buckets
         self.sat_table = f"{name}/{spec.table}"
         self.change_table = f"{name}/{spec.table}_changes"
+        self.staging = f"{name}/{spec.table}_staged"
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.spec.key)), F.lit(self.buckets)).cast("int")
+
+    def current(self) -> DataFrame:
+        return self.wh.read_partitioned(self.sat_table).drop(BUCKET)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         key = self.spec.key
         cols = [key, *self.spec.attrs, "change_time", "is_deleted", "msg_offset"]
-        batch = batch.select(*cols)
-        if not self.wh.exists(self.sat_table):
-            stored_changes = self.wh.replace(self.change_table, batch)
-            return self.wh.replace(self.sat_table, satellite_rows(self.spec, stored_changes))
-        old_changes = self.wh.read(self.change_table)
-        new = batch.join(old_changes.select(key, "msg_offset"), [key, "msg_offset"], "left_anti")
-        all_changes = self.wh.replace(self.change_table, old_changes.unionByName(new))
+        batch = batch.select(*cols).withColumn(BUCKET, self._bucket())
+        if not self.wh.has_folder(self.sat_table):
+            self.wh.write_partitions(self.change_table, batch, [BUCKET], replace_all=True)
+            stored = self.wh.read_partitioned(self.change_table)
+            sat = satellite_rows(self.spec, stored).withColumn(BUCKET, self._bucket())
+            self.wh.write_partitions(self.sat_table, sat, [BUCKET], replace_all=True)
+            return self.current()
+        # At most ``buckets`` values: the partitions this batch touches.
+        touched_buckets = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+        if not touched_buckets:
+            return self.current()
+        in_touched = F.col(BUCKET).isin(touched_buckets)
+        old = self.wh.read_partitioned(self.change_table).where(in_touched)
+        new = batch.join(old.select(key, "msg_offset"), [key, "msg_offset"], "left_anti")
+        self.wh.append_partitions(self.change_table, new.select(*cols, BUCKET), [BUCKET])
+
         touched = batch.select(key).distinct()
-        history = all_changes.join(touched, key, "left_semi")
-        rebuilt = satellite_rows(self.spec, history)
-        kept = self.wh.read(self.sat_table).join(touched, key, "left_anti")
-        return self.wh.replace(self.sat_table, kept.unionByName(rebuilt))
+        history = self.wh.read_partitioned(self.change_table).where(in_touched).join(
+            touched, key, "left_semi")
+        rebuilt = satellite_rows(self.spec, history).withColumn(BUCKET, self._bucket())
+        kept = self.wh.read_partitioned(self.sat_table).where(in_touched).join(
+            touched, key, "left_anti")
+        staged = self.wh.replace(self.staging, kept.unionByName(rebuilt))
+        self.wh.write_partitions(self.sat_table, staged, [BUCKET])
+        present = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
+        self.wh.remove_partitions(
+            self.sat_table, [f"{BUCKET}={b}" for b in touched_buckets if b not in present])
+        return self.current()
 
 
 def _median_offset(df: DataFrame) -> float:

@@ -172,6 +172,14 @@ class Warehouse:
         )
         writer.parquet(self.path(name))
 
+    def append_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Appends rows to a partitioned table in a fixed folder."""
+        (df.write.mode("append").option("compression", "zstd").partitionBy(*partition_by)
+         .parquet(self.path(name)))
+
+    def has_folder(self, name: str) -> bool:
+        return self._fs.exists(self.path(name))
+
     def remove_partitions(self, name: str, folders: list[str]) -> None:
         """Removes partition folders of a table this run wrote."""
         for folder in folders:

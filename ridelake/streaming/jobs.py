@@ -119,7 +119,7 @@ def stream_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
          .option("checkpointLocation", run.path("checkpoints/merge"))
          .trigger(availableNow=True).start())
     _drain(q)
-    return run.wh.read(loader.sat_table).select(
+    return loader.current().select(
         "ride_id", "start_time", "end_time", "fare_amount", "valid_from", "valid_to",
         "is_current")
 
