@@ -164,8 +164,10 @@ class Warehouse:
     ) -> None:
         """Replaces only the partitions present in ``df`` of a partitioned
         table in a fixed folder (dynamic partition overwrite)."""
+        # Rows of one partition are written by one task: one file per
+        # partition instead of one per task and partition.
         writer = (
-            df.write.mode("overwrite")
+            df.repartition(*partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
             .option("compression", "zstd")
             .partitionBy(*partition_by)
@@ -174,8 +176,8 @@ class Warehouse:
 
     def append_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Appends rows to a partitioned table in a fixed folder."""
-        (df.write.mode("append").option("compression", "zstd").partitionBy(*partition_by)
-         .parquet(self.path(name)))
+        (df.repartition(*partition_by).write.mode("append").option("compression", "zstd")
+         .partitionBy(*partition_by).parquet(self.path(name)))
 
     def has_folder(self, name: str) -> bool:
         return self._fs.exists(self.path(name))

@@ -159,53 +159,92 @@ def stream_vehicle_last_position(spark: SparkSession, source_dir: str) -> DataFr
         "p.speed_kmh", "p.msg_offset")
 
 
-def stream_route_events_5min(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_route_events_5min(spark: SparkSession, source_dir: str,
+                             buckets: int = 64) -> DataFrame:
     """Distinct GPS events and mean speed per reported route number in
-    five-minute event-time windows. The first delivery of every event id is
-    kept as state; windows touched by a micro-batch are recomputed from it."""
+    five-minute event-time windows.
+
+    State: the first delivery (smallest offset) of every event id, kept in a
+    table partitioned by a hash bucket of the id. Each micro-batch rewrites
+    only the buckets it touches, turns events whose first delivery changed
+    into count deltas (minus the old row, plus the new one) and applies them
+    to the window table, rewriting only the days whose windows change. Late
+    rows still count; nothing is dropped.
+    """
     ensure_utc(spark)
     run = StreamRun(spark, source_dir, "route_5min")
     stream = _valid_gps(run.stage(read_table(spark, source_dir, POSITIONS_TABLE), "msg_offset"))
     rows = stream.where(F.col("event_id").isNotNull() & F.col("route_number").isNotNull()
                         & in_vault_range("event_time")).select(
-        "event_id", "msg_offset", "route_number", "event_time", "speed_kmh")
+        "event_id", "msg_offset", "route_number",
+        F.window("event_time", "5 minutes").start.alias("window_start"), "speed_kmh")
     wh = run.wh
     seen, counts = f"{run.name}/first_delivery", f"{run.name}/windows"
+    first = F.struct("msg_offset", "route_number", "window_start", "speed_kmh")
 
-    def window_start(c: str = "event_time") -> F.Column:
-        return F.window(c, "5 minutes").start
+    def contributions(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(
+            "f.window_start", "f.route_number", F.lit(sign).alias("d_events"),
+            (F.lit(sign) * F.coalesce(F.col("f.speed_kmh"), F.lit(0.0))).alias("d_sum"),
+            (F.lit(sign) * F.col("f.speed_kmh").isNotNull().cast("int")).alias("d_n"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("event_id").agg(F.min(F.struct(
-            "msg_offset", "route_number", "event_time", "speed_kmh")).alias("f"))
-        if wh.exists(seen):
-            old = wh.read(seen)
-            state = wh.replace(seen, old.unionByName(firsts).groupBy("event_id").agg(
-                F.min("f").alias("f")))
-            touched_events = firsts.select("event_id")
-            groups = old.join(touched_events, "event_id", "left_semi").unionByName(
-                firsts).select(window_start("f.event_time").alias("window_start"),
-                               F.col("f.route_number").alias("route_number")).distinct()
+        firsts = batch.groupBy("event_id").agg(F.min(first).alias("f")).withColumn(
+            "bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
+        # At most ``buckets`` values.
+        touched = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        if wh.has_folder(seen):
+            old = wh.read_partitioned(seen).where(F.col("bucket").isin(touched)).join(
+                firsts.select("event_id"), "event_id", "left_semi")
+            merged = old.unionByName(firsts).groupBy("event_id", "bucket").agg(
+                F.min("f").alias("f"))
+            pair = merged.join(old.withColumnRenamed("f", "old"), ["event_id", "bucket"], "left")
+            changed = pair.where(F.col("old").isNull() | (F.col("old.msg_offset")
+                                                          != F.col("f.msg_offset")))
+            deltas = contributions(changed, 1).unionByName(contributions(
+                changed.where(F.col("old").isNotNull()).select(F.col("old").alias("f")), -1))
+            # Deltas and the new state are written before the state they
+            # were read from is replaced.
+            deltas = wh.replace(f"{counts}_deltas", _window_deltas(deltas))
+            kept = wh.read_partitioned(seen).where(F.col("bucket").isin(touched)).join(
+                firsts.select("event_id"), "event_id", "left_anti")
+            staged = wh.replace(f"{seen}_staged", kept.unionByName(merged))
+            wh.write_partitions(seen, staged, ["bucket"])
         else:
-            state = wh.replace(seen, firsts)
-            groups = None
-        events = state.select(window_start("f.event_time").alias("window_start"),
-                              F.col("f.route_number").alias("route_number"),
-                              F.col("f.speed_kmh").alias("speed_kmh"))
-        if groups is not None:
-            events = events.join(groups, ["window_start", "route_number"], "left_semi")
-        fresh = events.groupBy("window_start", "route_number").agg(
-            F.count(F.lit(1)).alias("events"), F.avg("speed_kmh").alias("avg_speed_kmh"))
-        if wh.exists(counts) and groups is not None:
-            kept = wh.read(counts).join(groups, ["window_start", "route_number"], "left_anti")
-            fresh = kept.unionByName(fresh)
-        wh.replace(counts, fresh)
+            wh.write_partitions(seen, firsts, ["bucket"], replace_all=True)
+            deltas = _window_deltas(contributions(firsts, 1))
+        # At most one value per calendar day in the batch.
+        days = [r["day"] for r in deltas.select("day").distinct().collect()]
+        if wh.has_folder(counts):
+            current = wh.read_partitioned(counts).where(F.col("day").isin(days))
+            deltas = current.unionByName(deltas)
+        totals = deltas.groupBy("window_start", "route_number", "day").agg(
+            F.sum("events").alias("events"), F.sum("speed_sum").alias("speed_sum"),
+            F.sum("speed_n").alias("speed_n")).where(F.col("events") > 0)
+        staged = wh.replace(f"{counts}_staged", totals)
+        wh.write_partitions(counts, staged, ["day"], replace_all=not wh.has_folder(counts))
+        present = {r["day"] for r in staged.select("day").distinct().collect()}
+        wh.remove_partitions(counts, [f"day={d}" for d in days if d not in present])
 
     q = (rows.writeStream.foreachBatch(merge)
          .option("checkpointLocation", run.path("checkpoints/windows"))
          .trigger(availableNow=True).start())
     _drain(q)
-    return wh.read(counts)
+    if not wh.has_folder(counts):
+        return spark.createDataFrame(
+            [], "window_start timestamp, route_number string, events long, avg_speed_kmh double")
+    w = wh.read_partitioned(counts)
+    return w.select("window_start", "route_number", F.col("events").cast("long").alias("events"),
+                    (F.col("speed_sum") / F.when(F.col("speed_n") > 0, F.col("speed_n")))
+                    .alias("avg_speed_kmh"))
+
+
+def _window_deltas(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("window_start", "route_number").agg(
+        F.sum("d_events").alias("events"), F.sum("d_sum").alias("speed_sum"),
+        F.sum("d_n").alias("speed_n")).withColumn("day", F.to_date("window_start"))
 
 
 LATE_SEC = 300.0
