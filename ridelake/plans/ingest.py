@@ -6,6 +6,7 @@ snapshots as change messages).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,15 +75,22 @@ def land_topics(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str
     over the same messages adds no rows.
     """
     log = read_table(spark, source_dir, TOPIC_TABLE)
-    landed: dict[str, DataFrame] = {}
+    plans: dict[str, DataFrame] = {}
     for entity in CDC_ENTITIES:
         rows = msg.decode_changes(log, entity).drop("partition", "offset")
-        rows = rows.withColumn("day", change_day(rows))
-        landed[entity] = wh.replace(f"lake/{entity}", rows, partition_by=["day"])
+        plans[entity] = rows.withColumn("day", change_day(rows))
     gps = msg.decode_gps(log).drop("partition", "offset")
-    gps = gps.withColumn("day", gps_day(gps))
-    landed["positions"] = wh.replace("lake/positions", gps, partition_by=["day"])
-    wh.replace("lake/rejects", msg.rejects(log))
+    plans["positions"] = gps.withColumn("day", gps_day(gps))
+
+    def land(entity: str) -> DataFrame:
+        return wh.replace(f"lake/{entity}", plans[entity], partition_by=["day"])
+
+    # Independent writes: submitted from several threads, Spark runs them
+    # side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rejected = pool.submit(wh.replace, "lake/rejects", msg.rejects(log))
+        landed = dict(zip(plans, pool.map(land, plans)))
+        rejected.result()
     return landed
 
 
