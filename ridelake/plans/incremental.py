@@ -122,9 +122,12 @@ def vault_batch_replay(spark: SparkSession, source_dir: str, batches: int = 7) -
     """Payment changes replayed in arrival batches into the payment
     satellite; one row per batch with the satellite's state after it."""
     ensure_utc(spark)
-    ch = arrival_batches(changes(spark, source_dir, "payments"), batches)
     wh = Warehouse.for_source(spark, source_dir)
-    loader = SatelliteLoader(wh, SATELLITES["s_payments"], f"replay/{uuid.uuid4().hex[:12]}")
+    name = f"replay/{uuid.uuid4().hex[:12]}"
+    # The numbered log is written once, so the batches do not recompute it.
+    ch = wh.replace(f"{name}/arrivals",
+                    arrival_batches(changes(spark, source_dir, "payments"), batches))
+    loader = SatelliteLoader(wh, SATELLITES["s_payments"], name)
     reports = []
     for b in range(1, batches + 1):
         sat = loader.merge(ch.where(F.col("batch") == F.lit(b)))
