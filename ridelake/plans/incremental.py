@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.model import CDC_ENTITIES, SATELLITES, SatelliteSpec
+from ridelake.model import SATELLITES, SatelliteSpec
 from ridelake.operators.history import global_positions
 from ridelake.operators.quantiles import exact_percentiles
 from ridelake.operators.vault import satellite_rows

@@ -134,7 +134,6 @@ def test_latest_per_key_time_collapses_copies(spark):
     df = spark.createDataFrame(rows, "k long, t timestamp, a string, o long")
     got = sorted((r.t, r.a) for r in latest_per_key_time(df, ["k"], "t", "o").collect())
     assert got == [(ts(0), "a"), (ts(1), "c")]
-    assert F is not None
 
 
 def test_exact_percentiles_match_spark_percentile(spark):
