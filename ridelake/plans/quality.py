@@ -178,3 +178,64 @@ def dq_change_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(entity).alias("entity"), F.col(key).cast("string").alias("key_value"),
             "change_time", "op", "issue"))
     return _union(parts)
+
+
+def vault_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rule violations of vault tables, which Parquet cannot enforce: one row
+    per table and rule with the number of offending rows (0 when it holds).
+
+    Hubs: one row per key. Links: one row per driving key and load date; every
+    non-NULL end has a hub row. Satellites: one row per key and valid_from, at
+    most one current row per key, non-empty intervals, no overlap with the
+    next version, and ids present in the hub.
+    """
+    from ridelake.model import HUB_KEYS, LINKS, SATELLITES
+
+    parts = []
+
+    def report(table: str, rule: str, offending: DataFrame) -> None:
+        parts.append(offending.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"))
+
+    def dupes(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+    for entity, key in HUB_KEYS.items():
+        name = f"h_{entity}"
+        if name in tables:
+            report(name, "duplicate_key", dupes(tables[name], [key]))
+    for name, spec in LINKS.items():
+        if name not in tables:
+            continue
+        link = tables[name]
+        report(name, "duplicate_key", dupes(link, [spec.driving_key, "load_date"]))
+        for end, hub in ((spec.driving_key, spec.driving_hub), (spec.other_key, spec.other_hub)):
+            if f"h_{hub}" in tables:
+                keys = tables[f"h_{hub}"].select(F.col(HUB_KEYS[hub]).alias(end))
+                report(name, f"{end}_without_hub",
+                       link.where(F.col(end).isNotNull()).join(keys, end, "left_anti"))
+    for name, spec in SATELLITES.items():
+        if name not in tables:
+            continue
+        sat, key = tables[name], spec.key
+        report(name, "duplicate_key", dupes(sat, [key, "valid_from"]))
+        report(name, "several_current", dupes(sat.where("is_current"), [key]))
+        report(name, "empty_interval", sat.where(F.col("valid_to") <= F.col("valid_from")))
+        n = with_neighbours(with_bucket(sat.select(key, "valid_from", "valid_to"), "valid_from"),
+                            [key], ["valid_from"], [], prev=False, nxt=True)
+        report(name, "overlap", n.where(
+            F.col("next_valid_from").isNotNull()
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("next_valid_from")))))
+        hub = f"h_{spec.entity}"
+        if hub in tables:
+            report(name, "id_without_hub", sat.select("id").distinct().join(
+                tables[hub].select("id"), "id", "left_anti"))
+    return _union(parts)
+
+
+def dq_vault_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the vault and checks its keys, intervals and hub references."""
+    from ridelake.plans.vault import load_vault
+
+    report = vault_violations(load_vault(spark, source_dir))
+    return _keep_report(spark, source_dir, "dq_vault_integrity", report)

@@ -140,3 +140,34 @@ def test_approximate_speed_quantiles_rank_bound(spark, data_dir):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, x in enumerate(g.v) if x == got]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_vault_integrity_holds_and_finds_planted_faults(spark, data_dir):
+    import datetime as dt
+
+    from ridelake.plans import quality
+
+    src = f"{data_dir}/sf0.001"
+    clean = quality.dq_vault_integrity(spark, src).collect()
+    assert clean and all(r.violations == 0 for r in clean)
+
+    # Made-up vault rows with one fault of each kind.
+    t = [dt.datetime(2025, 3, 3, h) for h in range(5)]
+    hub = spark.createDataFrame([("a", 1, t[0], "s"), ("a2", 1, t[0], "s"), ("b", 2, t[0], "s")],
+                                "id string, route_id long, load_date timestamp, load_source string")
+    sat = spark.createDataFrame([
+        ("a", 1, "n", "bus", None, t[0], t[2], False),
+        ("a", 1, "n", "bus", None, t[1], None, True),     # overlaps the version before
+        ("b", 2, "n", "bus", None, t[3], t[3], True),     # empty interval
+        ("b", 2, "n", "bus", None, t[4], None, True),     # second current row
+        ("x", 9, "n", "bus", None, t[0], None, True),     # id missing from the hub
+    ], "id string, route_id long, route_number string, vehicle_type string, "
+       "base_fare decimal(10,2), valid_from timestamp, valid_to timestamp, is_current boolean")
+    got = {(r.table_name, r.rule): r.violations
+           for r in quality.vault_violations({"h_routes": hub, "s_routes": sat}).collect()}
+    assert got[("h_routes", "duplicate_key")] == 1
+    assert got[("s_routes", "overlap")] == 1
+    assert got[("s_routes", "empty_interval")] == 1
+    assert got[("s_routes", "several_current")] == 1
+    assert got[("s_routes", "id_without_hub")] == 1
+    assert got[("s_routes", "duplicate_key")] == 0
