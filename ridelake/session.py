@@ -34,3 +34,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ridel
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def scale_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20,
+                   ) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of landed data.
+
+    Shuffles start with enough partitions for ``target_partition_bytes`` each
+    (at least two waves of the cluster's cores) and adaptive execution
+    coalesces the small ones and splits skewed ones at run time; input splits
+    are capped at 256 MB so scan tasks fit executor memory.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **SESSION_SETTINGS,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for k, v in settings.items():
+        spark.conf.set(k, v)
