@@ -45,6 +45,17 @@ def parse_rfc3339(c: str | Column) -> Column:
     return F.when(text.rlike(RFC3339_PATTERN), F.upper(text).try_cast("timestamp"))
 
 
+# Validity ends at or after this instant mean "still valid" in stores that
+# write a far-future end instead of NULL.
+OPEN_END = "3000-01-01 00:00:00"
+
+
+def open_ended(valid_to: str | Column) -> Column:
+    """A validity end with far-future markers read as NULL (still valid)."""
+    v = col(valid_to)
+    return F.when(v < F.lit(OPEN_END).cast("timestamp"), v)
+
+
 def in_vault_range(ts: str | Column) -> Column:
     """True when a timestamp lies in [2000-01-01, 2030-01-01) UTC."""
     t = col(ts)

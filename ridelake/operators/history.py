@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.columns import open_ended
+
 # Width of the time buckets that split one key's history across tasks.
 DEFAULT_BUCKET_MS = 3_600_000
 
@@ -205,9 +207,8 @@ def scd2_versions(
 
 def state_as_of(versions: DataFrame, at: Column) -> DataFrame:
     """Versions valid at one instant: ``valid_from <= at < valid_to``."""
-    return versions.where(
-        (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
-    )
+    end = open_ended("valid_to")
+    return versions.where((F.col("valid_from") <= at) & (end.isNull() | (at < end)))
 
 
 def interval_join(
@@ -228,7 +229,7 @@ def interval_join(
     v = versions.select(
         F.col(version_key).alias("__vk"),
         F.col("valid_from").alias("__vf"),
-        F.col("valid_to").alias("__vt"),
+        open_ended("valid_to").alias("__vt"),
         *[F.col(c).alias(f"__v_{c}") for c in select],
     )
     cond = (

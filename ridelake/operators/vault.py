@@ -43,6 +43,16 @@ def _key_type(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
 
 
+def surrogate_key_lookup(df: DataFrame, hub: DataFrame, key: str, entity: str,
+                         id_col: str = "id") -> DataFrame:
+    """Adds ``id_col``: the id a hub already holds for the row's key, else the
+    deterministic hash id. Needed only for hubs that hold ids minted
+    elsewhere; on hubs built here the two always agree."""
+    known = hub.select(F.col(key), F.col("id").alias("__known"))
+    return df.join(known, key, "left").withColumn(
+        id_col, F.coalesce(F.col("__known"), surrogate_id(entity, key))).drop("__known")
+
+
 def merge_hub(existing: DataFrame | None, candidates: DataFrame, key: str) -> DataFrame:
     """Existing hub plus the candidate keys it does not hold yet; a key
     already in the hub is never added again."""

@@ -154,3 +154,27 @@ def test_exact_percentiles_match_spark_percentile(spark):
             assert abs(got[w.g][n] - w[n]) < 1e-9, (w.g, n)
     whole = exact_percentiles(df, [], "v", {"m": 0.5}).first()["m"]
     assert abs(whole - df.agg(F.percentile("v", F.lit(0.5))).first()[0]) < 1e-9
+
+
+def test_far_future_ends_read_as_open(spark):
+    from ridelake.operators.history import interval_join, state_as_of
+
+    versions = spark.createDataFrame(
+        [(1, ts(0), dt.datetime(3000, 1, 1), "old-style open end"), (2, ts(0), None, "open")],
+        "k long, valid_from timestamp, valid_to timestamp, v string")
+    at = F.lit(dt.datetime(2029, 1, 1))
+    assert state_as_of(versions, at).count() == 2
+    facts = spark.createDataFrame([(1, dt.datetime(2029, 1, 1))], "k long, t timestamp")
+    got = interval_join(facts, versions, "k", "k", "t", ["v"]).first()
+    assert got.v == "old-style open end"
+
+
+def test_surrogate_key_lookup_keeps_stored_ids(spark):
+    from ridelake.functions.columns import surrogate_id
+    from ridelake.operators.vault import surrogate_key_lookup
+
+    hub = spark.createDataFrame([(1, "legacy-id")], "user_id long, id string")
+    rows = spark.createDataFrame([(1,), (2,)], "user_id long")
+    got = {r.user_id: r.id for r in surrogate_key_lookup(rows, hub, "user_id", "users").collect()}
+    want = spark.range(1).select(surrogate_id("users", F.lit(2).cast("long")).alias("x")).first().x
+    assert got == {1: "legacy-id", 2: want}
