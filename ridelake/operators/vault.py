@@ -62,7 +62,8 @@ def merge_hub(existing: DataFrame | None, candidates: DataFrame, key: str) -> Da
     return existing.unionByName(new)
 
 
-def link_rows(spec: LinkSpec, changes: DataFrame, ts: str = "change_time") -> DataFrame:
+def link_rows(spec: LinkSpec, changes: DataFrame, ts: str = "change_time",
+              deduped: bool = False) -> DataFrame:
     """Link rows driven by ``spec.driving_key``.
 
     Input: change rows with the driving key, the other end, ``ts``,
@@ -72,7 +73,7 @@ def link_rows(spec: LinkSpec, changes: DataFrame, ts: str = "change_time") -> Da
     """
     dk, other = spec.driving_key, spec.other_key
     cols = [dk, other, ts, "is_deleted", "msg_offset"]
-    dedup = latest_per_key_time(changes.select(*cols), [dk], ts)
+    dedup = changes.select(*cols) if deduped else latest_per_key_time(changes.select(*cols), [dk], ts)
     live = dedup.where(~F.col("is_deleted")).select(dk, other, ts)
     points = change_points(live, [dk], ts, [other], with_valid_to=False)
     return points.select(
@@ -97,13 +98,14 @@ def latest_links(link: DataFrame, driving_key: str, cols: Sequence[str] | None =
     )
 
 
-def satellite_rows(spec: SatelliteSpec, changes: DataFrame, ts: str = "change_time") -> DataFrame:
+def satellite_rows(spec: SatelliteSpec, changes: DataFrame, ts: str = "change_time",
+                   deduped: bool = False) -> DataFrame:
     """Type-2 satellite rows from change rows holding the key, the attributes,
-    ``ts``, ``is_deleted`` and ``msg_offset``."""
+    ``ts``, ``is_deleted`` and ``msg_offset``. ``deduped``: the rows already
+    hold one row per key and ``ts``."""
     key, attrs = spec.key, list(spec.attrs)
-    dedup = latest_per_key_time(
-        changes.select(key, *attrs, ts, "is_deleted", "msg_offset"), [key], ts
-    ).drop("msg_offset")
+    rows = changes.select(key, *attrs, ts, "is_deleted", "msg_offset")
+    dedup = (rows if deduped else latest_per_key_time(rows, [key], ts)).drop("msg_offset")
     versions = scd2_versions(dedup, [key], ts, attrs, "is_deleted")
     return versions.select(
         surrogate_id(spec.entity, key).alias("id"), key, *attrs,

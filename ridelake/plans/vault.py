@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.model import (
+    CDC_ENTITIES,
     GPS_LOAD_SOURCE,
     HUB_KEYS,
     LINKS,
@@ -23,6 +24,7 @@ from ridelake.model import (
     POSITIONS_TABLE,
     SATELLITES,
 )
+from ridelake.operators.history import latest_per_key_time
 from ridelake.operators.vault import hub_rows, link_rows, merge_hub, satellite_rows
 from ridelake.session import ensure_utc
 from ridelake.sources.store import Warehouse
@@ -50,6 +52,20 @@ class VaultInputs:
             self._cache[entity] = self._keep(changes(self.spark, self.source_dir, entity))
         return self._cache[entity]
 
+    def deduped(self, entity: str) -> DataFrame:
+        """Changes of an entity (or loadable GPS rows) with one row per key
+        and change time, the greatest offset winning; shared by the
+        entity's links and satellite."""
+        name = f"{entity}:deduped"
+        if name not in self._cache:
+            if entity == "positions":
+                rows = latest_per_key_time(self.positions(), ["position_event_id"], "event_time")
+            else:
+                key = CDC_ENTITIES[entity].key
+                rows = latest_per_key_time(self.changes(entity), [key], "change_time")
+            self._cache[name] = self._keep(rows)
+        return self._cache[name]
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Inputs feed several tables; with ``persist`` they are read and
         conformed once per load (memory first, spilling to disk)."""
@@ -101,21 +117,19 @@ def build_hub(inputs: VaultInputs, entity: str) -> DataFrame:
 
 def build_link(inputs: VaultInputs, name: str) -> DataFrame:
     spec = LINKS[name]
-    if spec.source == "positions":
-        return link_rows(spec, inputs.positions(), ts="event_time")
-    return link_rows(spec, inputs.changes(spec.source))
+    ts = "event_time" if spec.source == "positions" else "change_time"
+    return link_rows(spec, inputs.deduped(spec.source), ts=ts, deduped=True)
 
 
 def build_satellite(inputs: VaultInputs, name: str) -> DataFrame:
     spec = SATELLITES[name]
     if spec.entity == "positions":
-        src = inputs.positions().withColumn("created_at", F.col("event_time"))
-        sat = satellite_rows(spec, src, ts="event_time")
+        sat = satellite_rows(spec, inputs.deduped("positions"), ts="event_time", deduped=True)
         return sat.select(
             "id", "position_event_id", "latitude", "longitude", "speed", "passengers_estimated",
             F.col("valid_from").alias("created_at"), "valid_from", "valid_to", "is_current",
         )
-    return satellite_rows(spec, inputs.changes(spec.entity))
+    return satellite_rows(spec, inputs.deduped(spec.entity), deduped=True)
 
 
 def build_table(inputs: VaultInputs, name: str) -> DataFrame:
