@@ -80,6 +80,10 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         "latitude", "longitude", "speed_kmh", "passengers_estimated")
 
 
+# Longest wait for the first micro-batch before the stream is stopped anyway.
+FIRST_BATCH_WAIT_SEC = 120
+
+
 def stream_ingest_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment-change stream stopped after its first micro-batch and
     restarted from the checkpoint; the sink holds every message once."""
@@ -94,9 +98,12 @@ def stream_ingest_restart(spark: SparkSession, source_dir: str) -> DataFrame:
                 .trigger(**trigger).start(run.path("landed")))
 
     first = start({"processingTime": "1 second"})
-    while first.isActive and not first.recentProgress:
+    deadline = time.monotonic() + FIRST_BATCH_WAIT_SEC
+    while first.isActive and not first.recentProgress and time.monotonic() < deadline:
         time.sleep(0.2)
     first.stop()
+    if first.exception() is not None:
+        raise first.exception()
     second = start({"availableNow": True})
     _drain(second)
     return spark.read.parquet(run.path("landed")).select(
