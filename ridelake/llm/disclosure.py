@@ -18,6 +18,8 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: A quick search that finds something in every text with a match.
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 TERM = "term"
 KINDS = (*PATTERNS, TERM)
 #: A term is a run of letters, this many at least.
@@ -51,9 +53,10 @@ VALID = {
 }
 
 
-def find_spans(text: Column, pattern: Column | str) -> Column:
+def find_spans(text: Column, pattern: Column | str, possible: Column) -> Column:
     """Array of (start, end, match) in code points, end exclusive: what stands
-    between matches gives their places."""
+    between matches gives their places. Texts where no match is ``possible``
+    aren't searched."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
                        lambda b, m: F.struct(b.alias("gap"), m.alias("match")))
@@ -63,7 +66,7 @@ def find_spans(text: Column, pattern: Column | str) -> Column:
         F.when(p.match.isNull(), acc.found).otherwise(F.concat(acc.found, F.array(F.struct(
             (acc.at + F.length(p.gap)).alias("start"),
             (acc.at + F.length(p.gap) + F.length(p.match)).alias("end"), p.match.alias("match"))))).alias("found"))
-    return F.when(F.rlike(text, pattern), F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda acc: acc.found)) \
+    return F.when(possible, F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda acc: acc.found)) \
         .otherwise(empty)
 
 
@@ -71,7 +74,7 @@ def find_personal_data(text: Column) -> Column:
     """Array of (start, kind, end, match) by start, then kind; ``kind`` is the
     place of the kind in PATTERNS."""
     def of_kind(place: int, kind: str) -> Column:
-        valid = F.filter(find_spans(text, PATTERNS[kind]), lambda s: VALID[kind](s.match))
+        valid = F.filter(find_spans(text, PATTERNS[kind], F.rlike(text, F.lit(HINTS[kind]))), lambda s: VALID[kind](s.match))
         return F.transform(valid, lambda s: F.struct(s.start.alias("start"), F.lit(place).alias("kind"),
                                                      s.end.alias("end"), s.match.alias("match")))
 
@@ -126,8 +129,9 @@ def find_private(docs: DataFrame, keep: list[str], text: str = "text") -> DataFr
     used = scratch.store(_texts(docs, text).select("digest", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
                          .join(terms, "term").groupBy("digest").agg(F.array_sort(F.collect_set("term")).alias("__terms")))
     pattern = F.concat(F.lit(f"(?iu)(?<![{LETTERS}])(?:"), F.array_join("__terms", "|"), F.lit(f")(?![{LETTERS}])"))
-    marked = F.when(F.col("__terms").isNotNull(), F.transform(
-        find_spans(F.col("__text"), F.coalesce(pattern, F.lit("$^"))),
+    known = F.col("__terms").isNotNull()
+    marked = F.when(known, F.transform(
+        find_spans(F.col("__text"), F.coalesce(pattern, F.lit("$^")), known),
         lambda s: F.struct(s.start.alias("start"), F.lit(len(PATTERNS)).alias("kind"), s.end.alias("end"), s.match.alias("match"))))
     apart = F.filter("__marked", lambda t: ~F.exists("base", lambda s: (s.start < t.end) & (t.start < s.end)))
     return rows.join(used, rows["__digest"] == used.digest, "left") \
