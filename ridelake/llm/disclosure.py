@@ -96,22 +96,23 @@ def disclosing_terms(docs: DataFrame, scratch: Scratch, text: str = "text") -> D
     are missing to be sure of it.
 
     Entities are the e-mail addresses, numbers and IP addresses found by form.
-    The estimate is -log2 P(entity | term): the different texts in which the
-    term stands beside the entity, among those in which it stands at all.
-    Surroundings count once, so that copies of a text are no evidence.
+    The estimate is -log2 P(entity | term): the rows in which the term stands
+    beside the entity, among those in which it stands at all. Copies of a text
+    alone are no evidence: the two have to meet in different surroundings.
     """
-    found = _texts(docs, text).withColumn("base", find_personal_data(F.col("text"))).filter(F.size("base") > 0) \
-        .select("digest", "text", F.explode("base").alias("s"))
+    found = _texts(docs, text).select(F.monotonically_increasing_id().alias("row"), "text",
+                                      F.explode(find_personal_data(F.col("text"))).alias("s"))
     reach = 40 * BESIDE
     before = _terms(F.substr("text", F.greatest(F.col("s.start") - reach, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(reach))))
     after = _terms(F.substr("text", F.col("s.end") + 1, F.lit(reach)))
     near = F.concat(F.reverse(F.slice(F.reverse(before), 1, BESIDE)), F.slice(after, 1, BESIDE))
-    beside = found.select(F.xxhash64("s.kind", F.lower("s.match")).alias("entity"), near.alias("near")) \
-        .select("entity", F.xxhash64("near").alias("surrounding"), F.explode(F.array_distinct("near")).alias("term")).distinct()
-    pairs = scratch.store(beside.groupBy("term", "entity").agg(F.count(F.lit(1)).alias("shared"))
-                          .filter(F.col("shared") >= LEAST_SURROUNDINGS))
-    uses = _texts(docs, text).select("digest", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")) \
-        .join(pairs.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    beside = found.select("row", F.xxhash64("s.kind", F.lower("s.match")).alias("entity"), near.alias("near")) \
+        .select("row", "entity", F.xxhash64("near").alias("surrounding"), F.explode(F.array_distinct("near")).alias("term"))
+    pairs = scratch.store(beside.groupBy("term", "entity")
+                          .agg(F.count_distinct("row").alias("shared"), F.count_distinct("surrounding").alias("surroundings"))
+                          .filter(F.col("surroundings") >= LEAST_SURROUNDINGS).select("term", "entity", "shared"))
+    uses = docs.select(F.explode(F.array_distinct(_terms(F.coalesce(F.col(text).cast("string"), F.lit(""))))).alias("term")) \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
     bits = -F.log2(F.least(F.col("shared") / F.col("texts"), F.lit(1.0)))
     return pairs.join(uses, "term").groupBy("term").agg(F.min(bits).alias("bits")).filter(F.col("bits") <= LEAST_BITS)
 
