@@ -6,6 +6,8 @@ whole-stage code generation and run on the executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,3 +102,11 @@ def surrogate_id(namespace: str, key: str | Column) -> Column:
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when two values differ, treating NULL as equal to NULL."""
     return ~a.eqNullSafe(b)
+
+
+def utc_instant(value: dt.datetime | str) -> dt.datetime:
+    """A time given by a user, as an instant; one without a zone is in UTC
+    (Spark would read it in the zone of the machine that runs the job)."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)

@@ -153,7 +153,9 @@ def change_points(
         "__intra", ~F.col("__first") & ~F.col("__sig").eqNullSafe(F.col("__prev"))
     )
     if with_valid_to:
-        later = wb.rowsBetween(1, Window.unboundedFollowing)
+        # Backwards in time the next kept row is a running minimum: one step a row.
+        later = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(ts).desc()).rowsBetween(
+            Window.unboundedPreceding, -1)
         rows = rows.withColumn("__next_in", F.min(F.when(F.col("__intra"), F.col(ts))).over(later))
 
     summary = rows.groupBy(*keys, _BUCKET).agg(
@@ -171,7 +173,8 @@ def change_points(
             F.col("__first_intra"))
         summary = summary.withColumn("__opens", opens).withColumn(
             "__next_out",
-            F.min("__opens").over(wk.rowsBetween(1, Window.unboundedFollowing)))
+            F.min("__opens").over(Window.partitionBy(*keys).orderBy(F.col(_BUCKET).desc())
+                                  .rowsBetween(Window.unboundedPreceding, -1)))
         out_cols.append("__next_out")
     joined = rows.join(summary.select(*out_cols), [*keys, _BUCKET], "inner")
     kept = joined.where(F.when(F.col("__first"), F.col("__first_kept")).otherwise(F.col("__intra")))

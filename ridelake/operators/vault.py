@@ -54,12 +54,15 @@ def surrogate_key_lookup(df: DataFrame, hub: DataFrame, key: str, entity: str,
 
 
 def merge_hub(existing: DataFrame | None, candidates: DataFrame, key: str) -> DataFrame:
-    """Existing hub plus the candidate keys it does not hold yet; a key
-    already in the hub is never added again."""
+    """Existing hub plus the candidate keys it does not hold yet. A key in the
+    hub keeps its id; its load date becomes that of an older change that
+    arrives later."""
     if existing is None:
         return candidates
     new = candidates.join(existing.select(key), key, "left_anti")
-    return existing.unionByName(new)
+    seen = candidates.select(key, F.col("load_date").alias("__seen"))
+    dated = existing.join(seen, key, "left").withColumn("load_date", F.least("load_date", "__seen"))
+    return dated.select(*existing.columns).unionByName(new)
 
 
 def link_rows(spec: LinkSpec, changes: DataFrame, ts: str = "change_time",

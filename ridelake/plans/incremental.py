@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -197,7 +198,10 @@ def mart_incremental_refresh(spark: SparkSession, source_dir: str,
     )
     refreshed_facts = facts2.withColumn(
         HOUR_KEY, F.date_format(F.date_trunc("hour", "start_time"), "yyyyMMddHH")
-    ).join(hours, HOUR_KEY, "left_semi").drop(HOUR_KEY)
+    )
+    # Rides without a start time have no hour and make up an hour of their own.
+    in_hours = refreshed_facts[HOUR_KEY].eqNullSafe(hours[HOUR_KEY])
+    refreshed_facts = refreshed_facts.join(hours, in_hours, "left_semi").drop(HOUR_KEY)
     refreshed = _route_hourly_from_facts(refreshed_facts, vault2)
     refreshed = refreshed.withColumn(HOUR_KEY, _hour_key())
     wh.write_partitions(table, refreshed, [HOUR_KEY])
@@ -216,30 +220,41 @@ def _route_hourly_from_facts(facts: DataFrame, vault: dict[str, DataFrame]) -> D
 # ----------------------------------------------------------------------------
 # Publishing and reconciliation
 
-# Marts served by ``mart_publish``: name -> column summed into ``total``.
-# Adding a mart here (and to ``marts.compute_mart``) is all it takes.
-PUBLISHED_MARTS: dict[str, str] = {
-    "mart_route_hourly": "rides_cnt",
-    "mart_route_speed_hourly": "events_cnt",
-    "mart_city_kpi_hourly": "rides_cnt",
+@dataclass(frozen=True)
+class PublishedMart:
+    """A mart that ``mart_publish`` serves: the column summed into ``total``
+    and, for one that ``marts`` doesn't compute, Spark SQL over the vault
+    tables in ``inputs``, each written {name} there."""
+
+    total: str
+    sql: str | None = None
+    inputs: tuple[str, ...] = ()
+
+
+PUBLISHED_MARTS: dict[str, PublishedMart] = {
+    "mart_route_hourly": PublishedMart("rides_cnt"),
+    "mart_route_speed_hourly": PublishedMart("events_cnt"),
+    "mart_city_kpi_hourly": PublishedMart("rides_cnt"),
 }
 
 
 def mart_publish(spark: SparkSession, source_dir: str,
-                 config: dict[str, str] | None = None) -> DataFrame:
+                 config: dict[str, PublishedMart] | None = None) -> DataFrame:
     """Refreshes every configured mart from the vault and replaces its served
     table; one row per mart with rows written and its control total."""
     ensure_utc(spark)
     config = config or PUBLISHED_MARTS
     wh = Warehouse.for_source(spark, source_dir)
-    needed = sorted({t for name in config for t in marts.MART_INPUTS[name]})
+    needed = sorted({t for name, m in config.items() for t in m.inputs or marts.MART_INPUTS[name]})
     vault = load_vault(spark, source_dir, needed, wh)
     reports = []
-    for name, total in config.items():
-        served = wh.replace(f"served/{name}", marts.compute_mart(spark, source_dir, name, vault))
+    for name, mart in config.items():
+        rows = (spark.sql(mart.sql, **{t: vault[t] for t in mart.inputs})
+                if mart.sql else marts.compute_mart(spark, source_dir, name, vault))
+        served = wh.replace(f"served/{name}", rows)
         reports.append(served.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("total"),
+            F.coalesce(F.sum(mart.total), F.lit(0)).cast("bigint").alias("total"),
         ).select(F.lit(name).alias("mart_name"), "rows", "total"))
     return reduce(DataFrame.unionByName, reports)
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.columns import micros_to_ts, millis_to_ts, parse_rfc3339
+from ridelake.functions.columns import micros_to_ts, millis_to_ts, parse_rfc3339, utc_instant
 from ridelake.model import CDC_ENTITIES, LOAD_SOURCE, GPS_LOAD_SOURCE, POSITIONS_TABLE, TOPIC_TABLE
 from ridelake.operators.history import last_row_per_key
 from ridelake.session import ensure_utc
@@ -152,10 +152,8 @@ def batch_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFram
 
 def _run_ts(run_ts: dt.datetime | str | None) -> dt.datetime:
     if run_ts is None:
-        return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
-    if isinstance(run_ts, str):
-        return dt.datetime.fromisoformat(run_ts)
-    return run_ts
+        return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return utc_instant(run_ts).astimezone(dt.timezone.utc)
 
 
 RAW_COLUMNS = {

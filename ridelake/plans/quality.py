@@ -22,7 +22,7 @@ from ridelake.sources.tables import changes, read_table
 
 
 def _keep_report(spark: SparkSession, source_dir: str, name: str, report: DataFrame) -> DataFrame:
-    run = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run = dt.datetime.now(dt.timezone.utc)
     wh = Warehouse.for_source(spark, source_dir)
     stored = wh.replace(f"quality/{name}", report.withColumn(
         "run_time", F.lit(run).cast("timestamp")))
@@ -69,7 +69,7 @@ def null_counts(df: DataFrame, table: str) -> DataFrame:
     return long.select(
         F.lit(table).alias("table_name"), "column_name", "null_rows",
         F.col("__total").alias("total_rows"),
-        (F.col("null_rows") / F.col("__total")).alias("null_share"))
+        F.try_divide("null_rows", "__total").alias("null_share"))
 
 
 def dq_null_checks(spark: SparkSession, source_dir: str) -> DataFrame:

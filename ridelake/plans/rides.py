@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.columns import hour_bucket, seconds_between
-from ridelake.model import SATELLITES
+from ridelake.functions.columns import hour_bucket, micros_to_ts, millis_to_ts, seconds_between, utc_instant
+from ridelake.model import CDC_ENTITIES, SATELLITES
 from ridelake.operators.history import (
     change_points,
     latest_per_key_time,
@@ -28,7 +28,7 @@ from ridelake.operators.quantiles import exact_percentiles
 from ridelake.operators.vault import latest_links, link_rows, satellite_rows
 from ridelake.model import LINKS
 from ridelake.session import ensure_utc
-from ridelake.sources.tables import changes
+from ridelake.sources.tables import changes, read_table
 
 SUCCESS = "success"
 
@@ -307,7 +307,7 @@ AS_OF_DEFAULT = dt.datetime(2025, 3, 6, 12, 0, 0)
 def users_as_of(spark: SparkSession, source_dir: str,
                 as_of: dt.datetime | str = AS_OF_DEFAULT) -> DataFrame:
     """The users table as it stood at ``as_of`` (UTC)."""
-    at = F.lit(as_of).cast("timestamp")
+    at = F.lit(utc_instant(as_of)).cast("timestamp")
     s = _satellite(spark, source_dir, "s_users")
     return state_as_of(s, at).select("user_id", "name", "email", "created_at", "city",
                                      "valid_from")
@@ -319,3 +319,29 @@ def vehicle_current_route(spark: SparkSession, source_dir: str) -> DataFrame:
     link = link_rows(LINKS["l_route_vehicle"], changes(spark, source_dir, "vehicles"))
     return latest_links(link, "vehicle_id", ["route_id"]).select(
         "vehicle_id", "route_id", F.col("load_date").alias("since"))
+
+
+def ride_change_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ride change log with one row for each ride and change time, numbered
+    in time order within the ride; of redelivered rows the last one counts.
+
+    Rows are numbered inside time buckets, to which the number of the ride's
+    rows in earlier buckets is added, so a ride with very many changes is
+    spread over many tasks.
+    """
+    ensure_utc(spark)
+    landed = read_table(spark, source_dir, CDC_ENTITIES["rides"].table).select(
+        "ride_id", millis_to_ts("__ts_ms").alias("change_time"), F.col("__op").alias("op"), "user_id",
+        "route_id", "vehicle_id", micros_to_ts("start_time").alias("start_time"),
+        micros_to_ts("end_time").alias("end_time"), "fare_amount", "msg_offset")
+    kept = with_bucket(latest_per_key_time(landed, ["ride_id"], "change_time"), "change_time")
+    bucket = kept.columns[-1]
+    earlier = Window.partitionBy("ride_id").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    before = kept.groupBy("ride_id", bucket).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("ride_id").alias("__ride"), F.col(bucket).alias("__in"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    same = kept.ride_id.eqNullSafe(before["__ride"]) & kept[bucket].eqNullSafe(before["__in"])
+    place = F.row_number().over(Window.partitionBy("ride_id", bucket).orderBy("change_time"))
+    return kept.withColumn("__place", place).join(before, same).select(
+        "ride_id", "change_time", (F.col("__before") + F.col("__place")).cast("int").alias("seq"), "op",
+        "user_id", "route_id", "vehicle_id", "start_time", "end_time", "fare_amount", "msg_offset")

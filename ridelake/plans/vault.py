@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.columns import in_vault_range
 from ridelake.model import (
     CDC_ENTITIES,
     GPS_LOAD_SOURCE,
@@ -28,7 +29,7 @@ from ridelake.operators.history import latest_per_key_time
 from ridelake.operators.vault import hub_rows, link_rows, merge_hub, satellite_rows
 from ridelake.session import ensure_utc
 from ridelake.sources.store import Warehouse
-from ridelake.sources.tables import changes, loadable_positions, read_table
+from ridelake.sources.tables import changes, conform_positions, loadable_positions, read_table
 
 HUBS = tuple(f"h_{e}" for e in HUB_KEYS)
 # Vault tables written at the same time.
@@ -90,6 +91,11 @@ class VaultInputs:
             )
         return self._cache["positions"]
 
+    def vehicle_reports(self) -> DataFrame:
+        """Vehicles and times of GPS rows with a valid time, with or without an event id."""
+        landed = read_table(self.spark, self.source_dir, POSITIONS_TABLE)
+        return conform_positions(landed).where(in_vault_range("event_time")).select("vehicle_id", "event_time")
+
 
 def build_hub(inputs: VaultInputs, entity: str) -> DataFrame:
     ch = inputs.changes
@@ -102,7 +108,7 @@ def build_hub(inputs: VaultInputs, entity: str) -> DataFrame:
     elif entity == "vehicles":
         src = [(ch("vehicles"), "vehicle_id", "change_time"),
                (ch("rides"), "vehicle_id", "change_time"),
-               (inputs.positions(), "vehicle_id", "event_time")]
+               (inputs.vehicle_reports(), "vehicle_id", "event_time")]
     elif entity == "rides":
         src = [(ch("rides"), "ride_id", "change_time"), (ch("payments"), "ride_id", "change_time")]
     elif entity == "payments":

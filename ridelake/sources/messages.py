@@ -123,7 +123,7 @@ def change_reason(entity: str) -> Column:
     rec = _record(v)
     fields = {**CHANGE_FIELDS[entity], **CHANGE_META}
     return (
-        F.when(~_is_object(v) | ~_is_object(rec), F.lit("invalid_json"))
+        F.when(~_is_object(v) | ~(_is_object(rec) | F.is_variant_null(rec)), F.lit("invalid_json"))
         .when(_is_null(rec, CHANGE_KEYS[entity]), F.lit("missing_key"))
         .when(~_all_ok(rec, fields), F.lit("wrong_type"))
     )

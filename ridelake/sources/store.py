@@ -24,6 +24,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.ridelake.warehouse"
@@ -132,8 +133,8 @@ class Warehouse:
         return self._read_version(f"{self.path(name)}/{versions[-1]}")
 
     def _read_version(self, target: str) -> DataFrame:
-        """Reads a version with its stored schema, so that an empty
-        partitioned version (which has no data files) reads as empty."""
+        """Reads a folder with its stored schema, so that an empty
+        partitioned table (which has no data files) reads as empty."""
         text = self._fs.read_text(f"{target}/{_SCHEMA}")
         reader = self.spark.read
         if text:
@@ -164,19 +165,20 @@ class Warehouse:
     ) -> None:
         """Replaces only the partitions present in ``df`` of a partitioned
         table in a fixed folder (dynamic partition overwrite)."""
-        # Rows of one partition are written by one task: one file per
-        # partition instead of one per task and partition.
+        # Rows of one partition meet in few tasks, so that it gets few files;
+        # adaptive execution splits a partition too large for one task.
         writer = (
-            df.repartition(*partition_by).write.mode("overwrite")
+            df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
             .option("compression", "zstd")
             .partitionBy(*partition_by)
         )
         writer.parquet(self.path(name))
+        self._fs.write_text(f"{self.path(name)}/{_SCHEMA}", df.schema.json())
 
     def append_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Appends rows to a partitioned table in a fixed folder."""
-        (df.repartition(*partition_by).write.mode("append").option("compression", "zstd")
+        (df.hint("rebalance", *map(F.col, partition_by)).write.mode("append").option("compression", "zstd")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def has_folder(self, name: str) -> bool:
@@ -190,4 +192,4 @@ class Warehouse:
                 self._fs.remove(target)
 
     def read_partitioned(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self._read_version(self.path(name))

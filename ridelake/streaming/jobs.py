@@ -28,6 +28,11 @@ from ridelake.sources.tables import conform_changes, read_table
 log = logging.getLogger(__name__)
 
 
+# A log is streamed in at least so many micro-batches, of about so many bytes.
+LEAST_BATCHES = 8
+BATCH_BYTES = 256 << 20
+
+
 class StreamRun:
     """Folders of one streaming run: staged input, checkpoints and sinks."""
 
@@ -40,10 +45,13 @@ class StreamRun:
     def path(self, part: str) -> str:
         return f"{self.base}/{part}"
 
-    def stage(self, df: DataFrame, order: str, files: int = 8) -> DataFrame:
+    def stage(self, df: DataFrame, order: str) -> DataFrame:
         """Lands a log as a folder of Parquet files cut by ``order`` ranges and
-        returns it as a stream that takes one file per micro-batch."""
+        returns it as a stream that takes one file per micro-batch. The number
+        of files follows the size of the log."""
         folder = self.path("input")
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        files = max(LEAST_BATCHES, -(-size // BATCH_BYTES))
         df.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(folder)
         return (self.spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
                 .parquet(folder))
@@ -80,10 +88,6 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         "latitude", "longitude", "speed_kmh", "passengers_estimated")
 
 
-# Longest wait for the first micro-batch before the stream is stopped anyway.
-FIRST_BATCH_WAIT_SEC = 120
-
-
 def stream_ingest_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment-change stream stopped after its first micro-batch and
     restarted from the checkpoint; the sink holds every message once."""
@@ -98,8 +102,7 @@ def stream_ingest_restart(spark: SparkSession, source_dir: str) -> DataFrame:
                 .trigger(**trigger).start(run.path("landed")))
 
     first = start({"processingTime": "1 second"})
-    deadline = time.monotonic() + FIRST_BATCH_WAIT_SEC
-    while first.isActive and not first.recentProgress and time.monotonic() < deadline:
+    while first.isActive and not first.recentProgress:  # until a micro-batch is committed
         time.sleep(0.2)
     first.stop()
     if first.exception() is not None:
