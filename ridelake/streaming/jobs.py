@@ -50,7 +50,7 @@ class StreamRun:
         returns it as a stream that takes one file per micro-batch. The number
         of files follows the size of the log."""
         folder = self.path("input")
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
         files = max(LEAST_BATCHES, -(-size // BATCH_BYTES))
         df.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(folder)
         return (self.spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
