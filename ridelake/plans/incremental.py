@@ -156,10 +156,9 @@ def _hour_key(c: str = "hour_ts") -> F.Column:
 
 
 def _route_mart(spark: SparkSession, source_dir: str, wh: Warehouse, prefix: str,
-                inputs: VaultInputs) -> tuple[DataFrame, DataFrame]:
+                inputs: VaultInputs) -> tuple[dict[str, DataFrame], DataFrame]:
     vault = load_vault(spark, source_dir, marts.RIDE_VAULT, wh, inputs, prefix)
-    facts = marts.ride_facts_frame(vault)
-    return vault, facts
+    return vault, marts.ride_totals_frame(vault)
 
 
 def mart_incremental_refresh(spark: SparkSession, source_dir: str,
@@ -202,7 +201,8 @@ def mart_incremental_refresh(spark: SparkSession, source_dir: str,
     # Rides without a start time have no hour and make up an hour of their own.
     in_hours = refreshed_facts[HOUR_KEY].eqNullSafe(hours[HOUR_KEY])
     refreshed_facts = refreshed_facts.join(hours, in_hours, "left_semi").drop(HOUR_KEY)
-    refreshed = _route_hourly_from_facts(refreshed_facts, vault2)
+    refreshed = marts.route_hourly_from_totals(refreshed_facts, vault2).select(
+        *marts.ROUTE_HOURLY_COLUMNS)
     refreshed = refreshed.withColumn(HOUR_KEY, _hour_key())
     wh.write_partitions(table, refreshed, [HOUR_KEY])
 
@@ -213,10 +213,6 @@ def mart_incremental_refresh(spark: SparkSession, source_dir: str,
     return wh.read_partitioned(table).select(*marts.ROUTE_HOURLY_COLUMNS)
 
 
-def _route_hourly_from_facts(facts: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
-    return marts.route_hourly_from_facts(facts, vault).select(*marts.ROUTE_HOURLY_COLUMNS)
-
-
 # ----------------------------------------------------------------------------
 # Publishing and reconciliation
 

@@ -7,9 +7,10 @@
 * ``mart_city_kpi_hourly``: rides, riders, vehicles and revenue per rider
   city (at the exact ride start), vehicle type and hour.
 
-Each mart is a chain of joins and one ``groupBy``; Catalyst sees the whole
-plan. Facts are built so that no key that many rows share is ever the
-streamed side of an outer join (see ``ride_payment_facts``).
+Payments are summed per ride, and GPS events counted per vehicle, hour and
+speed, before they are joined: map-side aggregation takes the rows of a hot
+ride or vehicle together, and no join sees more of them than its key has
+rides, or hours and speeds.
 """
 
 from __future__ import annotations
@@ -35,9 +36,11 @@ def _money_sum(c) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)")
 
 
-def _mean(c: str) -> F.Column:
-    """Mean as a double from an exact sum (decimal ``avg`` rounds to 6 places)."""
-    return (F.sum(F.col(c)).cast("double") / F.count(F.col(c))).cast("double")
+def _mean(c: str, times: str) -> F.Column:
+    """Mean of values that stand for ``times`` rows each, as a double from an
+    exact sum (decimal ``avg`` rounds to 6 places)."""
+    rows = F.sum(F.when(F.col(c).isNotNull(), F.col(times)))
+    return (F.sum(F.col(c) * F.col(times)).cast("double") / rows).cast("double")
 
 
 def current_rides(vault: dict[str, DataFrame]) -> DataFrame:
@@ -96,76 +99,107 @@ def ride_facts_frame(vault: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def ride_totals_frame(vault: dict[str, DataFrame]) -> DataFrame:
+    """One row per ride with sums over its payments. ``fact_rows`` is the
+    number of rows that ``ride_facts_frame`` has for the ride."""
+    success = F.col("payment_status") == F.lit(SUCCESS)
+    paid = current_payments(vault).groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(success).alias("successes"),
+        F.count_if(F.col("payment_status").isNotNull() & ~success).alias("failures"),
+        F.sum(F.when(success, F.col("payment_amount"))).alias("revenue"),
+    )
+    number = {c: F.coalesce(c, F.lit(0)) for c in ("payments", "successes", "failures")}
+    return current_rides(vault).join(paid, "ride_id", "left").select(
+        "ride_id", "user_id", "route_id", "vehicle_id", "start_time", "fare_amount",
+        seconds_between("start_time", "end_time").alias("duration_sec"),
+        *[n.alias(c) for c, n in number.items()],
+        F.greatest(number["payments"], F.lit(1)).alias("fact_rows"), "revenue",
+    )
+
+
 def route_hourly_frame(vault: dict[str, DataFrame]) -> DataFrame:
-    return route_hourly_from_facts(ride_facts_frame(vault), vault)
+    return route_hourly_from_totals(ride_totals_frame(vault), vault)
 
 
-def route_hourly_from_facts(facts: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
-    """The route mart over given ride-payment facts (rows without a route
-    are left out)."""
-    facts = facts.where(F.col("route_id").isNotNull())
+def route_hourly_from_totals(totals: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
+    """The route mart over given ride totals (rides without a route are left
+    out). Means are over ride-payment rows."""
+    facts = totals.where(F.col("route_id").isNotNull())
     facts = facts.withColumn("hour_ts", hour_bucket("start_time"))
     facts = interval_join(facts, vault["s_routes"], "route_id", "route_id", "hour_ts",
                           ["route_number", "vehicle_type", "base_fare"])
-    success = F.col("payment_status") == F.lit(SUCCESS)
     return facts.groupBy("hour_ts", "route_id", "route_number", "vehicle_type", "base_fare").agg(
-        F.count_distinct("ride_id").alias("rides_cnt"),
+        F.count("ride_id").alias("rides_cnt"),
         F.count_distinct("user_id").alias("uniq_users_cnt"),
-        F.count("payment_id").alias("payments_cnt"),
-        F.count_if(success).alias("success_payments_cnt"),
-        F.count_if(F.col("payment_id").isNotNull() & F.col("payment_status").isNotNull()
-                   & ~success).alias("failed_payments_cnt"),
-        _money_sum(F.when(success, F.col("payment_amount"))).alias("revenue_sum"),
-        _mean("fare_amount").alias("avg_fare"),
-        F.avg("duration_sec").alias("avg_ride_duration_sec"),
+        F.sum("payments").alias("payments_cnt"),
+        F.sum("successes").alias("success_payments_cnt"),
+        F.sum("failures").alias("failed_payments_cnt"),
+        _money_sum("revenue").alias("revenue_sum"),
+        _mean("fare_amount", "fact_rows").alias("avg_fare"),
+        _mean("duration_sec", "fact_rows").alias("avg_ride_duration_sec"),
     )
 
 
-def position_facts_frame(positions: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
-    """One row per loadable GPS event with a vehicle: the event's newest row
-    (latest event time, then greatest offset), with the vehicle's current
-    route. ``positions`` are landed GPS rows."""
+def newest_events(positions: DataFrame) -> DataFrame:
+    """The newest row (latest event time, then greatest offset) of each
+    loadable GPS event with a vehicle. ``positions`` are landed GPS rows."""
     loaded = loadable_positions(positions).where(F.col("vehicle_id").isNotNull())
-    newest = loaded.groupBy("event_id").agg(
+    return loaded.groupBy("event_id").agg(
         F.max(F.struct("event_time", "msg_offset", "vehicle_id", "speed",
                        "passengers_estimated")).alias("__e")
-    ).select("event_id", "__e.vehicle_id", "__e.event_time", "__e.speed",
+    ).select("event_id", "__e.vehicle_id", "__e.event_time",
+             hour_bucket("__e.event_time").alias("hour_ts"), "__e.speed",
              "__e.passengers_estimated")
-    route = latest_links(vault["l_route_vehicle"], "vehicle_id", ["route_id"]).select(
+
+
+def vehicle_routes(vault: dict[str, DataFrame]) -> DataFrame:
+    """The current route of each vehicle."""
+    return latest_links(vault["l_route_vehicle"], "vehicle_id", ["route_id"]).select(
         "vehicle_id", "route_id")
-    return newest.join(route, "vehicle_id", "left").select(
-        "event_id", "vehicle_id", "route_id", "event_time",
-        hour_bucket("event_time").alias("hour_ts"), "speed", "passengers_estimated",
+
+
+def position_facts_frame(positions: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
+    """The newest row of each GPS event with its vehicle's current route."""
+    return newest_events(positions).join(vehicle_routes(vault), "vehicle_id", "left").select(
+        "event_id", "vehicle_id", "route_id", "event_time", "hour_ts", "speed",
+        "passengers_estimated",
     )
 
 
 def route_speed_hourly_frame(positions: DataFrame, vault: dict[str, DataFrame]) -> DataFrame:
-    facts = position_facts_frame(positions, vault).where(F.col("route_id").isNotNull())
+    """Speeds have two decimals, so even a vehicle with very many events has
+    few different ones in an hour; these are joined and weighted."""
+    counted = newest_events(positions).groupBy("vehicle_id", "hour_ts", "speed").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("passengers_estimated").alias("passengers"),
+        F.count("passengers_estimated").alias("estimates"),
+    )
+    facts = counted.join(vehicle_routes(vault).where(F.col("route_id").isNotNull()), "vehicle_id")
     facts = interval_join(facts, vault["s_routes"], "route_id", "route_id", "hour_ts",
                           ["route_number", "vehicle_type"])
     speed = F.col("speed").cast("double")
     return facts.groupBy("hour_ts", "route_id", "route_number", "vehicle_type").agg(
-        F.count(F.lit(1)).alias("events_cnt"),
+        F.sum("events").alias("events_cnt"),
         F.count_distinct("vehicle_id").alias("active_vehicles_cnt"),
-        _mean("speed").alias("avg_speed"),
-        F.percentile(speed, F.lit(0.5)).alias("p50_speed"),
-        F.percentile(speed, F.lit(0.95)).alias("p95_speed"),
-        F.avg("passengers_estimated").alias("avg_passengers_estimated"),
+        _mean("speed", "events").alias("avg_speed"),
+        F.percentile(speed, F.lit(0.5), F.col("events")).alias("p50_speed"),
+        F.percentile(speed, F.lit(0.95), F.col("events")).alias("p95_speed"),
+        (F.sum("passengers") / F.sum("estimates")).alias("avg_passengers_estimated"),
     )
 
 
 def city_kpi_hourly_frame(vault: dict[str, DataFrame]) -> DataFrame:
-    facts = ride_facts_frame(vault).where(F.col("route_id").isNotNull())
+    facts = ride_totals_frame(vault).where(F.col("route_id").isNotNull())
     facts = facts.withColumn("hour_ts", hour_bucket("start_time"))
     facts = interval_join(facts, vault["s_users"], "user_id", "user_id", "start_time", ["city"])
     facts = interval_join(facts, vault["s_routes"], "route_id", "route_id", "hour_ts",
                           ["vehicle_type"])
-    success = F.col("payment_status") == F.lit(SUCCESS)
     return facts.groupBy("hour_ts", "city", "vehicle_type").agg(
-        F.count(F.lit(1)).alias("rides_cnt"),
+        F.sum("fact_rows").alias("rides_cnt"),
         F.count_distinct("user_id").alias("uniq_users_cnt"),
         F.count_distinct("vehicle_id").alias("active_vehicles_cnt_from_rides"),
-        _money_sum(F.when(success, F.col("payment_amount"))).alias("revenue_sum"),
+        _money_sum("revenue").alias("revenue_sum"),
     )
 
 

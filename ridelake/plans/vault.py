@@ -8,10 +8,10 @@ links and satellites rebuilt) and returns the tables as stored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,58 +38,47 @@ VAULT_TABLES = (*HUBS, *LINKS, *SATELLITES)
 
 
 class VaultInputs:
-    """Conformed inputs of one source folder, read lazily."""
+    """Conformed inputs of one source folder, as plans: each table's scan reads
+    only the columns it needs."""
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 overrides: dict[str, DataFrame] | None = None, persist: bool = True):
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self._cache: dict[str, DataFrame] = dict(overrides or {})
-        self.persist = persist
-        self._kept: list[DataFrame] = []
+        self._changes: dict[str, DataFrame] = dict(overrides or {})
+        self._shared: dict[str, DataFrame] = {}
 
     def changes(self, entity: str) -> DataFrame:
-        if entity not in self._cache:
-            self._cache[entity] = self._keep(changes(self.spark, self.source_dir, entity))
-        return self._cache[entity]
+        if entity not in self._changes:
+            self._changes[entity] = changes(self.spark, self.source_dir, entity)
+        return self._changes[entity]
 
     def deduped(self, entity: str) -> DataFrame:
         """Changes of an entity (or loadable GPS rows) with one row per key
-        and change time, the greatest offset winning; shared by the
-        entity's links and satellite."""
-        name = f"{entity}:deduped"
-        if name not in self._cache:
-            if entity == "positions":
-                rows = latest_per_key_time(self.positions(), ["position_event_id"], "event_time")
-            else:
-                key = CDC_ENTITIES[entity].key
-                rows = latest_per_key_time(self.changes(entity), [key], "change_time")
-            self._cache[name] = self._keep(rows)
-        return self._cache[name]
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Inputs feed several tables; with ``persist`` they are read and
-        conformed once per load (memory first, spilling to disk)."""
-        if self.persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._kept.append(df)
-        return df
-
-    def release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        and change time, the greatest offset winning."""
+        if entity in self._shared:
+            return self._shared[entity]
+        if entity == "positions":
+            return latest_per_key_time(self.positions(), ["position_event_id"], "event_time")
+        return latest_per_key_time(self.changes(entity), [CDC_ENTITIES[entity].key], "change_time")
+
+    def share(self, entity: str, wh: Warehouse, name: str) -> None:
+        """Writes the de-duplicated changes of an entity once, for all the
+        links and the satellite that are built from them."""
+        self._shared[entity] = wh.replace(name, self.deduped(entity))
+
+    def release(self, wh: Warehouse, names: Iterable[str]) -> None:
+        """Removes what ``share`` wrote."""
+        self._shared.clear()
+        for name in names:
+            wh.discard(name)
 
     def positions(self) -> DataFrame:
         """Loadable GPS rows keyed by ``position_event_id``, timed by event time."""
-        if "positions" not in self._cache:
-            landed = read_table(self.spark, self.source_dir, POSITIONS_TABLE)
-            self._cache["positions"] = self._keep(
-                loadable_positions(landed)
+        landed = read_table(self.spark, self.source_dir, POSITIONS_TABLE)
+        return (loadable_positions(landed)
                 .withColumnRenamed("event_id", "position_event_id")
-                .withColumn("is_deleted", F.lit(False))
-            )
-        return self._cache["positions"]
+                .withColumn("is_deleted", F.lit(False)))
 
     def vehicle_reports(self) -> DataFrame:
         """Vehicles and times of GPS rows with a valid time, with or without an event id."""
@@ -164,10 +153,12 @@ def load_vault(
     wh = warehouse or Warehouse.for_source(spark, source_dir)
     inputs = inputs or VaultInputs(spark, source_dir)
     names = list(tables)
-    plans = {name: build_table(inputs, name) for name in names}
+    entity = {n: LINKS[n].source if n in LINKS else SATELLITES[n].entity
+              for n in names if not n.startswith("h_")}
+    shared = {e: f"{prefix}/changes/{e}" for e, n in Counter(entity.values()).items() if n > 1}
 
     def store(name: str) -> DataFrame:
-        df, target = plans[name], f"{prefix}/{name}"
+        df, target = build_table(inputs, name), f"{prefix}/{name}"
         if name.startswith("h_"):
             existing = wh.read(target) if wh.exists(target) else None
             df = merge_hub(existing, df, HUB_KEYS[name[2:]])
@@ -176,10 +167,13 @@ def load_vault(
     # The tables are independent Spark jobs; submitting them from several
     # threads lets the scheduler run them side by side.
     try:
-        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, max(1, len(names)))) as pool:
-            stored = dict(zip(names, pool.map(store, names)))
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            hubs = {n: pool.submit(store, n) for n in names if n not in entity}
+            list(pool.map(lambda e: inputs.share(e, wh, shared[e]), shared))
+            others = {n: pool.submit(store, n) for n in entity}
+            stored = {n: (hubs | others)[n].result() for n in names}
     finally:
-        inputs.release()
+        inputs.release(wh, shared.values())
     return stored
 
 

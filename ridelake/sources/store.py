@@ -160,6 +160,13 @@ class Warehouse:
             self._fs.remove(f"{self.path(name)}/{old}")
         return self._read_version(target)
 
+    def discard(self, name: str) -> None:
+        """Removes the versions of a table that this object wrote."""
+        with self._lock:
+            made = self._made.pop(name, [])
+        for version in made:
+            self._fs.remove(f"{self.path(name)}/{version}")
+
     def write_partitions(
         self, name: str, df: DataFrame, partition_by: list[str], replace_all: bool = False
     ) -> None:
