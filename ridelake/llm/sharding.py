@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from ridelake.llm.scratch import Scratch
+
 #: Bits of monotonically_increasing_id that number the rows of a partition.
 ROW_BITS = 33
 
@@ -47,10 +49,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> Data
     """All columns of ``rows`` with ``shard`` (0 to shards - 1) and ``slot``, the
     place in the shard, gapless from 0. Every order of all rows is as likely.
 
-    ``rows`` has to come from stored files, whose partitions are the same each
-    time they are read: a row is known by its partition and its number there,
-    so a lost task repeats its choices. Equal rows are shuffled one by one,
-    and an empty table gives an empty one.
+    The rows are written first, each with its partition and its number there.
+    All choices follow from these, so a task that is repeated, or that reads
+    the files in other portions after executors came or went, makes them
+    again. Equal rows are shuffled one by one, and an empty table gives an
+    empty one.
 
     The number of rows that each partition sends to each shard is drawn first.
     Each partition deals its rows out by a random order of that many shard
@@ -61,27 +64,33 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 0) -> Data
     if shards < 1:
         raise ValueError("shards must be at least 1")
     spark = rows.sparkSession
-    sizes = {r[0]: r[1] for r in rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()}
+    made = ["shard", "slot"]
+    stored = Scratch(spark).store(rows.drop(*made).withColumn("__row", F.monotonically_increasing_id()))
+    sizes = {r.p: r["count"] for r in stored.groupBy(F.shiftright("__row", ROW_BITS).alias("p")).count().collect()}
     partitions = sorted(sizes)
     matrix = communication_matrix([sizes[p] for p in partitions], shards, seed)
     shared = spark.sparkContext.broadcast(dict(zip(partitions, matrix.tolist())))  # a row for each partition
 
+    def labels(partition: int) -> np.ndarray:
+        """Shard of each row of a partition."""
+        random = np.random.default_rng([seed, partition])
+        return random.permutation(np.repeat(np.arange(shards, dtype=np.int32), shared.value[partition]))
 
     @F.pandas_udf(IntegerType())
     def shard_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        dealt, labels = -1, np.zeros(0, dtype=np.int32)
-        for ids in batches:  # all of one partition
-            ids = ids.to_numpy()
-            if len(ids) and dealt != ids[0] >> ROW_BITS:
-                dealt = int(ids[0] >> ROW_BITS)
-                random = np.random.default_rng([seed, dealt])
-                labels = random.permutation(np.repeat(np.arange(shards, dtype=np.int32), shared.value[dealt]))
-            yield pd.Series(labels[ids & ((1 << ROW_BITS) - 1)])
+        dealt, of_row = -1, np.zeros(0, dtype=np.int32)
+        for ids in batches:
+            partition, row = ids.to_numpy() >> ROW_BITS, ids.to_numpy() & ((1 << ROW_BITS) - 1)
+            out = np.zeros(len(ids), dtype=np.int32)
+            for p in np.unique(partition).tolist():  # a file holds the rows of one partition
+                if p != dealt:
+                    dealt, of_row = p, labels(p)
+                out[partition == p] = of_row[row[partition == p]]
+            yield pd.Series(out)
 
-    made = ["shard", "slot"]
     ranges = max(0, math.ceil(math.log2(4 * int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)))
-    dealt = rows.drop(*made).withColumn("__row", F.monotonically_increasing_id()) \
-        .withColumn("shard", shard_of("__row")).withColumn("__key", F.xxhash64(F.lit(seed), "__row")) \
+    dealt = stored.withColumn("shard", shard_of("__row")) \
+        .withColumn("__key", F.xxhash64(F.lit(seed), "__row")) \
         .withColumn("__range", F.shiftrightunsigned("__key", 63 - ranges) if ranges else F.lit(0).cast("bigint"))
     counted = sorted(tuple(r) for r in dealt.groupBy("shard", "__range").count().collect())  # a few for each task
     before, starts = dict.fromkeys(range(shards), 0), []
