@@ -98,10 +98,18 @@ def _timed_events(spark: SparkSession, source_dir: str, **accept) -> DataFrame:
 
 
 def _with_capacity(spark: SparkSession, source_dir: str, events: DataFrame) -> DataFrame:
-    states = vehicle_states(spark, source_dir).withColumn(
-        "state_capacity", F.when(~F.col("is_deleted"), F.col("capacity")))
-    return interval_join(events, states, "vehicle_id", "vehicle_id", "event_time",
-                         ["state_capacity"]).withColumnRenamed("state_capacity", "capacity")
+    """Events with ``capacity``, that of their vehicle's last change by then.
+
+    Changes stand among the events in time order and carry their capacity
+    forward, hour by hour, so a vehicle with very many events is spread over
+    many tasks, as it isn't in a join on the vehicle."""
+    state = F.struct("change_time", "msg_offset", F.when(~F.col("is_deleted"), F.col("capacity")).alias("capacity"))
+    changed = changes(spark, source_dir, "vehicles").select(
+        "vehicle_id", F.col("change_time").alias("at"), F.lit(0).alias("is_event"), state.alias("state"))
+    both = events.select("vehicle_id", F.col("event_time").alias("at"), F.lit(1).alias("is_event"),
+                         F.struct(*events.columns).alias("event")).unionByName(changed, allowMissingColumns=True)
+    carried = carry_forward_max(with_bucket(both, "at"), ["vehicle_id"], ["at", "is_event"], "state", "last")
+    return carried.where("is_event = 1").select("event.*", F.col("last.capacity").alias("capacity"))
 
 
 def vehicle_load_factor_hourly(spark: SparkSession, source_dir: str) -> DataFrame:

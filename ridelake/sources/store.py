@@ -180,8 +180,12 @@ class Warehouse:
             .option("compression", "zstd")
             .partitionBy(*partition_by)
         )
+        schema = f"{self.path(name)}/{_SCHEMA}", df.schema.json()
+        if not replace_all:  # a table whose first write is cut off then reads as empty
+            self._fs.write_text(*schema)
         writer.parquet(self.path(name))
-        self._fs.write_text(f"{self.path(name)}/{_SCHEMA}", df.schema.json())
+        if replace_all:
+            self._fs.write_text(*schema)
 
     def append_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Appends rows to a partitioned table in a fixed folder."""

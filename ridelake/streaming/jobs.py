@@ -1,11 +1,16 @@
 """Structured Streaming jobs.
 
-The message log is read as a stream of Parquet files (the same columns a
-Kafka source gives). Each job keeps a checkpoint under the warehouse, so a
-restart resumes where it stopped, and runs with ``availableNow``: it
-processes what is available and stops, as a scheduled job would. Sinks are
-either Spark's exactly-once file sink or ``foreachBatch`` merges that are
-idempotent, so a replayed micro-batch changes nothing.
+Each job is a function of a stream, a warehouse and the name of the job's
+folder there: ``land_gps(stream_topic(...), warehouse, "gps")``. Checkpoint and
+sinks lie in that folder, so the next run under the same name goes on where the
+last one stopped. Jobs run with ``availableNow``: they process what is available
+and stop, as a scheduled job would. Sinks are either Spark's exactly-once file
+sink or ``foreachBatch`` merges that are idempotent, so a replayed micro-batch
+changes nothing.
+
+The ``stream_*`` functions run a job over a landed log from its beginning. They
+cut the log into files, which the job takes one by one, and use a new folder
+each time.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.columns import in_vault_range, parse_rfc3339
 from ridelake.model import CDC_ENTITIES, POSITIONS_TABLE, SATELLITES, TOPIC_TABLE
@@ -33,57 +39,64 @@ LEAST_BATCHES = 8
 BATCH_BYTES = 256 << 20
 
 
-class StreamRun:
-    """Folders of one streaming run: staged input, checkpoints and sinks."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, name: str):
-        self.spark = spark
-        self.wh = Warehouse.for_source(spark, source_dir)
-        self.name = f"streams/{name}-{uuid.uuid4().hex[:12]}"
-        self.base = self.wh.path(self.name)
+def replay(spark: SparkSession, source_dir: str, table: str, order: str,
+           job: str) -> tuple[DataFrame, Warehouse, str]:
+    """A landed log as a stream in the ``order`` of its rows, with the warehouse
+    and the name of a new folder for the job that takes it. The number of
+    micro-batches follows the size of the log."""
+    ensure_utc(spark)
+    wh = Warehouse.for_source(spark, source_dir)
+    name = f"streams/{job}-{uuid.uuid4().hex[:12]}"
+    df = read_table(spark, source_dir, table)
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    files = max(LEAST_BATCHES, -(-size // BATCH_BYTES))
+    folder = wh.path(f"{name}/input")
+    df.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(folder)
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    return stream, wh, name
+
+
+def _drain(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
-    def path(self, part: str) -> str:
-        return f"{self.base}/{part}"
 
-    def stage(self, df: DataFrame, order: str) -> DataFrame:
-        """Lands a log as a folder of Parquet files cut by ``order`` ranges and
-        returns it as a stream that takes one file per micro-batch. The number
-        of files follows the size of the log."""
-        folder = self.path("input")
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        files = max(LEAST_BATCHES, -(-size // BATCH_BYTES))
-        df.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(folder)
-        return (self.spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1)
-                .parquet(folder))
+def _land(rows: DataFrame, wh: Warehouse, name: str, sink: str, partition_by: tuple[str, ...] = (),
+          **trigger) -> StreamingQuery:
+    """Starts to append a stream to a folder of Parquet files, each row once."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", wh.path(f"{name}/checkpoints/{sink}"))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.trigger(**trigger or {"availableNow": True}).start(wh.path(f"{name}/{sink}"))
 
 
-def _drain(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _merge(rows: DataFrame, wh: Warehouse, name: str, merge, mode: str = "append") -> None:
+    """Hands what is available to ``merge`` (batch, batch id), batch by batch."""
+    _drain(rows.writeStream.outputMode(mode).foreachBatch(merge)
+           .option("checkpointLocation", wh.path(f"{name}/checkpoints/merge"))
+           .trigger(availableNow=True).start())
 
 
-def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """GPS messages landed continuously as decoded position rows, each message
-    exactly once, partitioned by event day; rejects to their own sink."""
-    ensure_utc(spark)
-    run = StreamRun(spark, source_dir, "gps_ingest")
-    log_stream = run.stage(read_table(spark, source_dir, TOPIC_TABLE), "offset")
-    gps = msg.flat_gps(msg.decode_gps(log_stream)).withColumn("day", F.to_date("event_time"))
-    landed = (gps.writeStream.format("parquet").partitionBy("day")
-              .option("checkpointLocation", run.path("checkpoints/landed"))
-              .trigger(availableNow=True).start(run.path("landed")))
-    gps_log = log_stream.where((F.col("topic") == F.lit(msg.GPS_TOPIC))
-                               & F.col("value").isNotNull())
+def land_gps(messages: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+    """GPS messages landed as decoded position rows, each message once,
+    partitioned by event day; rejects go to their own sink. Returns all rows
+    landed so far."""
+    gps = msg.flat_gps(msg.decode_gps(messages)).withColumn("day", F.to_date("event_time"))
+    gps_log = messages.where((F.col("topic") == F.lit(msg.GPS_TOPIC)) & F.col("value").isNotNull())
     bad = msg.parsed(gps_log).withColumn("reason", msg.gps_reason()).where(
         F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", F.col("value").cast("string").alias("raw_value"))
-    rejected = (bad.writeStream.format("parquet")
-                .option("checkpointLocation", run.path("checkpoints/rejects"))
-                .trigger(availableNow=True).start(run.path("rejects")))
+    landed = _land(gps, wh, name, "landed", ("day",))
+    rejected = _land(bad, wh, name, "rejects")
     _drain(landed)
     _drain(rejected)
-    return spark.read.parquet(run.path("landed")).select(
+    return wh.spark.read.schema(gps.schema).parquet(wh.path(f"{name}/landed")).drop("day")
+
+
+def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GPS messages landed continuously as decoded position rows."""
+    return land_gps(*replay(spark, source_dir, TOPIC_TABLE, "offset", "gps_ingest")).select(
         "partition", "offset", "event_id", "vehicle_id", "route_number", "event_time",
         "latitude", "longitude", "speed_kmh", "passengers_estimated")
 
@@ -91,112 +104,95 @@ def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_ingest_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payment-change stream stopped after its first micro-batch and
     restarted from the checkpoint; the sink holds every message once."""
-    ensure_utc(spark)
-    run = StreamRun(spark, source_dir, "payments_restart")
-    log_stream = run.stage(read_table(spark, source_dir, TOPIC_TABLE), "offset")
-    rows = msg.typed_changes(msg.decode_changes(log_stream, "payments"), "payments")
-
-    def start(trigger: dict):
-        return (rows.writeStream.format("parquet")
-                .option("checkpointLocation", run.path("checkpoints/landed"))
-                .trigger(**trigger).start(run.path("landed")))
-
-    first = start({"processingTime": "1 second"})
+    messages, wh, name = replay(spark, source_dir, TOPIC_TABLE, "offset", "payments_restart")
+    rows = msg.typed_changes(msg.decode_changes(messages, "payments"), "payments")
+    first = _land(rows, wh, name, "landed", processingTime="1 second")
     while first.isActive and not first.recentProgress:  # until a micro-batch is committed
         time.sleep(0.2)
     first.stop()
     if first.exception() is not None:
         raise first.exception()
-    second = start({"availableNow": True})
-    _drain(second)
-    return spark.read.parquet(run.path("landed")).select(
+    _drain(_land(rows, wh, name, "landed"))
+    return spark.read.schema(rows.schema).parquet(wh.path(f"{name}/landed")).select(
         "partition", "offset", "payment_id", "ride_id", "amount", "status", "created_at", "op",
         "change_time")
 
 
-def stream_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ride changes applied to the ride satellite micro-batch by micro-batch."""
-    ensure_utc(spark)
-    run = StreamRun(spark, source_dir, "ride_vault")
-    entity = CDC_ENTITIES["rides"]
-    stream = run.stage(read_table(spark, source_dir, entity.table), "msg_offset")
-    loader = SatelliteLoader(run.wh, SATELLITES["s_rides"], f"{run.name}/vault")
+def load_rides(ride_changes: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+    """Ride changes applied to a ride satellite; returns the satellite."""
+    loader = SatelliteLoader(wh, SATELLITES["s_rides"], f"{name}/vault")
+    _merge(ride_changes, wh, name,
+           lambda batch, batch_id: loader.merge(conform_changes(batch, CDC_ENTITIES["rides"])))
+    return loader.current()
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        loader.merge(conform_changes(batch, entity))
 
-    q = (stream.writeStream.foreachBatch(merge)
-         .option("checkpointLocation", run.path("checkpoints/merge"))
-         .trigger(availableNow=True).start())
-    _drain(q)
-    return loader.current().select(
+def stream_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ride changes applied to the ride satellite micro-batch by micro-batch."""
+    return load_rides(*replay(spark, source_dir, CDC_ENTITIES["rides"].table, "msg_offset", "ride_vault")).select(
         "ride_id", "start_time", "end_time", "fare_amount", "valid_from", "valid_to",
         "is_current")
 
 
-def _valid_gps(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("event_time", parse_rfc3339("event_type"))
+def _timed(positions: DataFrame) -> DataFrame:
+    return positions.withColumn("event_time", parse_rfc3339("event_type"))
 
 
-def stream_vehicle_last_position(spark: SparkSession, source_dir: str) -> DataFrame:
+def last_positions(positions: DataFrame, wh: Warehouse, name: str) -> DataFrame:
     """Latest known position per vehicle, kept in streaming state and upserted
-    into a serving table keyed by vehicle."""
-    ensure_utc(spark)
-    run = StreamRun(spark, source_dir, "last_position")
-    stream = _valid_gps(run.stage(read_table(spark, source_dir, POSITIONS_TABLE), "msg_offset"))
-    rows = stream.where(F.col("vehicle_id").isNotNull() & in_vault_range("event_time"))
+    into a serving table keyed by vehicle, which is returned."""
+    rows = _timed(positions).where(F.col("vehicle_id").isNotNull() & in_vault_range("event_time"))
     latest = rows.groupBy("vehicle_id").agg(F.max(F.struct(
         "event_time", "msg_offset", "event_id",
         F.col("coordinates.latitude").alias("latitude"),
         F.col("coordinates.longitude").alias("longitude"), "speed_kmh")).alias("p"))
-    table = f"{run.name}/serving"
-    serving = run.wh
+    table = f"{name}/serving"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("vehicle_id", "p")
-        if serving.exists(table):
-            current = serving.read(table)
-            both = current.unionByName(fresh)
-            fresh = both.groupBy("vehicle_id").agg(F.max("p").alias("p"))
-        serving.replace(table, fresh)
-
-    q = (latest.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", run.path("checkpoints/latest"))
-         .trigger(availableNow=True).start())
-    _drain(q)
-    return serving.read(table).select(
+        if wh.exists(table):
+            fresh = wh.read(table).unionByName(fresh).groupBy("vehicle_id").agg(F.max("p").alias("p"))
+        wh.replace(table, fresh)
+
+    _merge(latest, wh, name, upsert, "update")
+    return wh.read(table)
+
+
+def stream_vehicle_last_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest known position per vehicle."""
+    return last_positions(*replay(spark, source_dir, POSITIONS_TABLE, "msg_offset", "last_position")).select(
         "vehicle_id", "p.event_id", "p.event_time", "p.latitude", "p.longitude",
         "p.speed_kmh", "p.msg_offset")
 
 
-def stream_route_events_5min(spark: SparkSession, source_dir: str,
-                             buckets: int = 64) -> DataFrame:
+def count_route_events(positions: DataFrame, wh: Warehouse, name: str, buckets: int = 64) -> DataFrame:
     """Distinct GPS events and mean speed per reported route number in
     five-minute event-time windows.
 
     State: the first delivery (smallest offset) of every event id, kept in a
-    table partitioned by a hash bucket of the id. Each micro-batch rewrites
-    only the buckets it touches, turns events whose first delivery changed
-    into count deltas (minus the old row, plus the new one) and applies them
-    to the window table, rewriting only the days whose windows change. Late
-    rows still count; nothing is dropped.
+    table partitioned by a hash bucket of the id. Each micro-batch turns events
+    whose first delivery changed into changes of the window counts (minus the
+    old row, plus the new one), stores these under its batch id, and then
+    rewrites the buckets it touches. A batch that is replayed after a crash
+    finds its changes stored and doesn't count them again; the counts are the
+    sum of all changes. Late rows still count; nothing is dropped.
     """
-    ensure_utc(spark)
-    run = StreamRun(spark, source_dir, "route_5min")
-    stream = _valid_gps(run.stage(read_table(spark, source_dir, POSITIONS_TABLE), "msg_offset"))
-    rows = stream.where(F.col("event_id").isNotNull() & F.col("route_number").isNotNull()
-                        & in_vault_range("event_time")).select(
+    rows = _timed(positions).where(F.col("event_id").isNotNull() & F.col("route_number").isNotNull()
+                                   & in_vault_range("event_time")).select(
         "event_id", "msg_offset", "route_number",
         F.window("event_time", "5 minutes").start.alias("window_start"), "speed_kmh")
-    wh = run.wh
-    seen, counts = f"{run.name}/first_delivery", f"{run.name}/windows"
+    seen, changes = f"{name}/first_delivery", f"{name}/window_changes"
     first = F.struct("msg_offset", "route_number", "window_start", "speed_kmh")
+    window = ["window_start", "route_number"]
 
-    def contributions(df: DataFrame, sign: int) -> DataFrame:
+    def contributions(f: str, df: DataFrame, sign: int) -> DataFrame:
+        speed = F.col(f"{f}.speed_kmh")
         return df.select(
-            "f.window_start", "f.route_number", F.lit(sign).alias("d_events"),
-            (F.lit(sign) * F.coalesce(F.col("f.speed_kmh"), F.lit(0.0))).alias("d_sum"),
-            (F.lit(sign) * F.col("f.speed_kmh").isNotNull().cast("int")).alias("d_n"))
+            *[F.col(f"{f}.{c}").alias(c) for c in window], F.lit(sign).alias("events"),
+            (F.lit(sign) * F.coalesce(speed, F.lit(0.0))).alias("speed_sum"),
+            (F.lit(sign) * speed.isNotNull().cast("int")).alias("speed_n"))
+
+    def summed(df: DataFrame) -> DataFrame:
+        return df.groupBy(*window).agg(*[F.sum(c).alias(c) for c in ("events", "speed_sum", "speed_n")])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("event_id").agg(F.min(first).alias("f")).withColumn(
@@ -205,70 +201,38 @@ def stream_route_events_5min(spark: SparkSession, source_dir: str,
         touched = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
         if not touched:
             return
-        if wh.has_folder(seen):
-            old = wh.read_partitioned(seen).where(F.col("bucket").isin(touched)).join(
-                firsts.select("event_id"), "event_id", "left_semi")
-            merged = old.unionByName(firsts).groupBy("event_id", "bucket").agg(
-                F.min("f").alias("f"))
-            pair = merged.join(old.withColumnRenamed("f", "old"), ["event_id", "bucket"], "left")
-            changed = pair.where(F.col("old").isNull() | (F.col("old.msg_offset")
-                                                          != F.col("f.msg_offset")))
-            deltas = contributions(changed, 1).unionByName(contributions(
-                changed.where(F.col("old").isNotNull()).select(F.col("old").alias("f")), -1))
-            # Deltas and the new state are written before the state they
-            # were read from is replaced.
-            deltas = wh.replace(f"{counts}_deltas", _window_deltas(deltas))
-            kept = wh.read_partitioned(seen).where(F.col("bucket").isin(touched)).join(
-                firsts.select("event_id"), "event_id", "left_anti")
-            staged = wh.replace(f"{seen}_staged", kept.unionByName(merged))
-            wh.write_partitions(seen, staged, ["bucket"])
-        else:
-            wh.write_partitions(seen, firsts, ["bucket"], replace_all=True)
-            deltas = _window_deltas(contributions(firsts, 1))
-        # At most one value per calendar day in the batch.
-        days = [r["day"] for r in deltas.select("day").distinct().collect()]
-        if wh.has_folder(counts):
-            current = wh.read_partitioned(counts).where(F.col("day").isin(days))
-            deltas = current.unionByName(deltas)
-        totals = deltas.groupBy("window_start", "route_number", "day").agg(
-            F.sum("events").alias("events"), F.sum("speed_sum").alias("speed_sum"),
-            F.sum("speed_n").alias("speed_n")).where(F.col("events") > 0)
-        staged = wh.replace(f"{counts}_staged", totals)
-        wh.write_partitions(counts, staged, ["day"], replace_all=not wh.has_folder(counts))
-        present = {r["day"] for r in staged.select("day").distinct().collect()}
-        wh.remove_partitions(counts, [f"day={d}" for d in days if d not in present])
-
-    q = (rows.writeStream.foreachBatch(merge)
-         .option("checkpointLocation", run.path("checkpoints/windows"))
-         .trigger(availableNow=True).start())
-    _drain(q)
-    if not wh.has_folder(counts):
-        return spark.createDataFrame(
+        known = wh.read_partitioned(seen).where(F.col("bucket").isin(touched)) if wh.has_folder(seen) \
+            else firsts.limit(0)
+        if not wh.has_folder(f"{changes}/batch={batch_id}"):
+            pair = firsts.join(known.select("event_id", F.col("f").alias("old")), "event_id", "left")
+            changed = pair.where(F.col("old").isNull() | (F.col("f.msg_offset") < F.col("old.msg_offset")))
+            made = contributions("f", changed, 1).unionByName(
+                contributions("old", changed.where(F.col("old").isNotNull()), -1))
+            wh.write_partitions(changes, summed(made).withColumn("batch", F.lit(batch_id)), ["batch"])
+        state = known.unionByName(firsts).groupBy("event_id", "bucket").agg(F.min("f").alias("f"))
+        wh.write_partitions(seen, wh.replace(f"{seen}_staged", state), ["bucket"])
+
+    _merge(rows, wh, name, merge)
+    if not wh.has_folder(changes):
+        return wh.spark.createDataFrame(
             [], "window_start timestamp, route_number string, events long, avg_speed_kmh double")
-    w = wh.read_partitioned(counts)
-    return w.select("window_start", "route_number", F.col("events").cast("long").alias("events"),
-                    (F.col("speed_sum") / F.when(F.col("speed_n") > 0, F.col("speed_n")))
-                    .alias("avg_speed_kmh"))
+    return summed(wh.read_partitioned(changes)).where(F.col("events") > 0).select(
+        *window, "events", (F.col("speed_sum") / F.when(F.col("speed_n") > 0, F.col("speed_n"))).alias("avg_speed_kmh"))
 
 
-def _window_deltas(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("window_start", "route_number").agg(
-        F.sum("d_events").alias("events"), F.sum("d_sum").alias("speed_sum"),
-        F.sum("d_n").alias("speed_n")).withColumn("day", F.to_date("window_start"))
+def stream_route_events_5min(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct GPS events and mean speed per route number and five minutes."""
+    return count_route_events(*replay(spark, source_dir, POSITIONS_TABLE, "msg_offset", "route_5min"))
 
 
 LATE_SEC = 300.0
 
 
-def stream_arrival_lag_monitor(spark: SparkSession, source_dir: str,
-                               alert_share: float = 0.05) -> DataFrame:
+def monitor_lag(positions: DataFrame, wh: Warehouse, name: str, alert_share: float = 0.05) -> DataFrame:
     """GPS delivery delay per arrival hour: events, late events (over five
     minutes), worst lag and events from clocks running ahead. Hours whose
     late share exceeds ``alert_share`` are logged as alerts."""
-    ensure_utc(spark)
-    run = StreamRun(spark, source_dir, "arrival_lag")
-    stream = _valid_gps(run.stage(read_table(spark, source_dir, POSITIONS_TABLE), "msg_offset"))
-    rows = stream.where(F.col("event_time").isNotNull()).withColumn(
+    rows = _timed(positions).where(F.col("event_time").isNotNull()).withColumn(
         "lag_sec", (F.unix_micros("msg_timestamp") - F.unix_micros("event_time")) / F.lit(1e6))
     hourly = rows.groupBy(F.date_trunc("hour", "msg_timestamp").alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -276,8 +240,7 @@ def stream_arrival_lag_monitor(spark: SparkSession, source_dir: str,
         F.max("lag_sec").alias("max_lag_sec"),
         F.count_if(F.col("lag_sec") < 0).alias("negative_lag_events"),
     )
-    table = f"{run.name}/serving"
-    wh = run.wh
+    table = f"{name}/serving"
     alerted: set = set()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -290,8 +253,11 @@ def stream_arrival_lag_monitor(spark: SparkSession, source_dir: str,
                 log.warning("late GPS deliveries: %s late of %s in hour %s",
                             r["late_events"], r["events"], r["arrival_hour"])
 
-    q = (hourly.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", run.path("checkpoints/lag"))
-         .trigger(availableNow=True).start())
-    _drain(q)
+    _merge(hourly, wh, name, publish, "complete")
     return wh.read(table)
+
+
+def stream_arrival_lag_monitor(spark: SparkSession, source_dir: str,
+                               alert_share: float = 0.05) -> DataFrame:
+    """GPS delivery delay per arrival hour, with alerts in the log."""
+    return monitor_lag(*replay(spark, source_dir, POSITIONS_TABLE, "msg_offset", "arrival_lag"), alert_share)
