@@ -3,108 +3,147 @@ document than a model of all texts."""
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ridelake.llm.texts import emit_rows, map_texts, text_lists
+from ridelake.llm.scratch import Scratch
 
-#: Words that both models know; any other one counts as the unknown word.
-VOCABULARY = 1 << 16
-#: Places for the counts of word pairs; pairs of one place share their counts.
-PAIR_PLACES = 1 << 20
+#: Bytes of text whose words are counted, and later scored, at once.
+BLOCK_BYTES = 8 << 20
 #: Imaginary uses after each word, spread as its successors are overall.
 PRIOR_USES = 20.0
-
-
-@dataclass(frozen=True)
-class PairModels:
-    """Counts of words and of word pairs in the target (row 0) and in the
-    background (row 1), the latter scaled to the target's size."""
-
-    vocabulary: dict[bytes, int]
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, text: str | None) -> tuple[int, float, float]:
-        """Number of words, and the mean negative log-likelihood of a word under
-        either model, in nats (0 for a text without words)."""
-        ids = word_ids(text, self.vocabulary)
-        if len(ids) < 2:
-            return 0, 0.0, 0.0
-        before, after = ids[:-1], ids[1:]
-        overall = (self.words[:, after] + 1) / (self.words.sum(axis=1, keepdims=True) + self.words.shape[1])
-        likely = (self.pairs[:, pair_places(ids, self.pairs.shape[1])] + PRIOR_USES * overall) / (self.words[:, before] + PRIOR_USES)
-        target, background = -np.log(np.minimum(likely, 1.0)).mean(axis=1)
-        return len(after), float(target), float(background)
-
-
-def word_ids(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """A text's words as numbers: 0 where the text begins, 1 for unknown words."""
-    words = (text or "").encode().split()
-    return np.fromiter((0, *(vocabulary.get(w, 1) for w in words)), dtype=np.int64, count=len(words) + 1)
-
-
-def pair_places(ids: np.ndarray, places: int) -> np.ndarray:
-    key = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:].astype(np.uint64)
-    return ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)).astype(np.int64) % places
-
-
-def train(target: DataFrame, background: DataFrame, vocabulary: int = VOCABULARY, places: int = PAIR_PLACES,
-          text: str = "text") -> PairModels:
-    """Count all words and word pairs of all texts of both tables.
-
-    The models share the ``vocabulary`` most frequent words of the background.
-    Each task counts its part into arrays of a fixed size, and Spark adds them
-    up, so the models fit in memory whatever the size of the corpus.
-    """
-    def count_words(batches):
-        for _, texts in text_lists(batches):
-            counts = Counter(w for t in texts for w in (t or "").encode().split())
-            yield {"word": [*counts], "uses": [*counts.values()]}
-
-    frequent = emit_rows(background.select(text), count_words, "word binary, uses bigint").groupBy("word") \
-        .agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(vocabulary).collect()
-    spark = background.sparkSession
-    known = {bytes(r.word): i for i, r in enumerate(frequent, 2)}
-    shared = spark.sparkContext.broadcast(known)  # bounded by ``vocabulary``
-    size = len(known) + 2
-
-    def count_pairs(batches):
-        words, pairs = np.zeros((2, size), dtype=np.int64), np.zeros((2, places), dtype=np.int64)
-        for part, texts in text_lists(batches):
-            for text, model in zip(texts, part.column(1).to_pylist()):
-                ids = word_ids(text, shared.value)
-                np.add.at(words[model], ids, 1)
-                np.add.at(pairs[model], pair_places(ids, places), 1)
-        both = np.concatenate([words, pairs], axis=1)
-        used = np.flatnonzero(both.any(axis=0))
-        for at in np.split(used, range(1 << 16, len(used), 1 << 16)):
-            yield {"place": at, "target": both[0, at], "background": both[1, at]}
-
-    texts = target.select(text, F.lit(0).alias("model")).unionByName(background.select(text, F.lit(1).alias("model")))
-    counts: pa.Table = emit_rows(texts, count_pairs, "place int, target bigint, background bigint").groupBy("place") \
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()  # size + places rows at most
-    both = np.zeros((2, size + places), dtype=np.float64)
-    for row, name in enumerate(("target", "background")):
-        both[row, counts["place"].to_numpy()] = counts[name].to_numpy()
-    both[1] *= both[0, :size].sum() / max(1.0, both[1, :size].sum())
-    both = both.astype(np.float32)
-    return PairModels(known, both[:, :size].copy(), both[:, size:].copy())
-
-
-def cross_entropy_difference(docs: DataFrame, models: PairModels, keep: list[str], text: str = "text") -> DataFrame:
+SCORES = "n_words bigint, target_loss double, background_loss double, difference double"
+
+
+class _Hashes(dict):
+    """An even 64-bit number for each word."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxhash.xxh64_intdigest(word) & ~1
+        return key
+
+
+def word_keys(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words, pairs, text): the key of each word, that of the word with the one
+    before, and the place of its text. Each text begins with the empty word,
+    whose pair is 0. Keys of words are even, those of pairs odd."""
+    hashes = _Hashes()
+    each = [np.fromiter(map(hashes.__getitem__, [b"", *(t or "").encode().split()]), dtype=np.uint64) for t in texts]
+    sizes = np.fromiter(map(len, each), dtype=np.int64, count=len(each))
+    words = np.concatenate(each)
+    pairs = np.zeros_like(words)
+    pairs[1:] = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) + (words[1:] >> np.uint64(1))) | np.uint64(1)
+    pairs[np.cumsum(sizes) - sizes] = 0
+    return words, pairs, np.repeat(np.arange(len(each)), sizes)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, as small numbers so compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(v, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for v in column.to_pylist()]
+
+
+def _count_block(ranges: int, all_texts: bool):
+    """The sorted keys of a block, as differences, with their uses in either
+    model, a row for each range of keys."""
+    def count(rows: pa.Table, learned: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({c: pa.array([], t) for c, t in (("block", pa.int64()), ("range", pa.int64()), ("keys", pa.binary()),
+                                                             ("target", pa.binary()), ("background", pa.binary()))})
+        words, pairs, text = word_keys(rows["__text"].to_pylist())
+        real = pairs > 0
+        keys, at = np.unique(np.concatenate([words, pairs[real]]), return_inverse=True)
+        text = np.concatenate([text, text[real]])
+        within = [pc.is_in(rows["__key"], value_set=learned.filter(pc.equal(learned["__model"], m))["__key"], skip_nulls=True) for m in (0, 1)]
+        uses = [np.bincount(at, (w.to_numpy() | whole)[text], len(keys)).astype(np.int64) for w, whole in zip(within, (False, all_texts))]
+        part = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        used, starts = np.unique(part, return_index=True)
+        cut = lambda values: [_packed(v) for v in np.split(values, starts[1:])]
+        return pa.table({"block": pa.array([rows["__block"][0].as_py()] * len(used), pa.int64()), "range": used.astype(np.int64),
+                         "keys": [_packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys, starts[1:])],
+                         "target": cut(uses[0]), "background": cut(uses[1])})
+
+    return count
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The same rows with the uses of their keys in all blocks. The first has
+    the number of different words in the range, and of their uses."""
+    sent = [np.cumsum(k.view(np.uint64), dtype=np.uint64) for k in _unpacked(rows["keys"])]
+    keys, at = np.unique(np.concatenate(sent), return_inverse=True)
+    ends = np.cumsum([len(k) for k in sent])[:-1]
+    word = keys & np.uint64(1) == 0
+    made, first = {"block": rows["block"], "range": rows["range"]}, lambda n: [int(n)] + [0] * (len(rows) - 1)
+    for model in ("target", "background"):
+        total = np.bincount(at, np.concatenate(_unpacked(rows[model])), len(keys)).astype(np.int64)
+        made[model] = [_packed(v) for v in np.split(total[at], ends)]
+        made[f"{model}_words"] = first(total[word].sum())
+    return pa.table(made | {"words": first(word.sum())})
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, keep: Sequence[str], background: DataFrame | None = None,
+                             key: str = "doc_id", text: str = "text") -> DataFrame:
     """``keep`` columns of ``docs`` with n_words, target_loss, background_loss
     and difference (target less background: the lower, the more like the
-    target). Whole texts are scored; one without words has three zeros."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # of a fixed size
-
-    def run(texts):
-        rows = [shared.value.losses(t) for t in texts]
-        return [[r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], [r[1] - r[2] for r in rows]]
-
-    return map_texts(docs, run, "n_words bigint, target_loss double, background_loss double, difference double", keep=keep, text=text)
+    target). Losses are the mean negative log-likelihood of a word after the
+    one before, in nats; a text without words has three zeros.
+
+    One model learns from the rows whose ``key`` is in ``target``, the other from
+    those in ``background``, by default all; rows of neither are scored too.
+    Both know every word and every pair of words of their texts. The
+    background's counts are scaled to the target's size.
+
+    Documents are dealt into blocks of bounded size. Each block sends its words
+    and pairs, once each, to where their range of keys is added up, and gets
+    the totals back in the same order. So no task holds a whole model, and a
+    frequent pair is one entry a block however often it is used.
+    """
+    made = StructType.fromDDL(SCORES)
+    keep = [c for c in dict.fromkeys(keep) if c not in made.names]
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")).cast("bigint"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    column = F.col(text).cast("string")
+    block = lambda: F.pmod(F.when(F.col(key).isNull(), F.xxhash64(column)).otherwise(F.xxhash64(key)), F.lit(blocks)).alias("__block")
+    rows = docs.select(*[F.col(f"`{c}`") for c in keep], column.alias("__text"), block())
+    learned = [t.select(F.col(key).cast(docs.schema[key].dataType).alias("__key"), F.lit(m).alias("__model"))
+               for m, t in enumerate((target, background)) if t is not None]
+    learned = learned[0] if background is None else learned[0].unionByName(learned[1])
+    learned = learned.filter("__key IS NOT NULL").withColumn("__block", F.pmod(F.xxhash64("__key"), F.lit(blocks)))
+    counted = docs.select(F.col(key).alias("__key"), column.alias("__text"), block()).groupBy("__block").cogroup(learned.groupBy("__block")) \
+        .applyInArrow(_count_block(blocks // 2 + 1, background is None), "block bigint, range bigint, keys binary, target binary, background binary")
+    totals = Scratch(docs.sparkSession).store(counted.groupBy("range").applyInArrow(
+        _add_up, "block bigint, range bigint, target binary, target_words bigint, background binary, background_words bigint, words bigint"))
+    words, *sizes = (n or 0 for n in totals.agg(F.sum("words"), F.sum("target_words"), F.sum("background_words")).first())
+    scales = (1.0, sizes[0] / max(1, sizes[1]))
+    out = StructType([rows.schema[c] for c in keep] + made.fields)
+    types = [f.type for f in to_arrow_schema(made)]
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("range")
+        word, pair, text = word_keys(texts["__text"].to_pylist())
+        after = np.flatnonzero(pair)
+        at = np.unique(np.concatenate([word, pair[after]]), return_inverse=True)[1]
+        at_word, at_pair = at[:len(word)], at[len(word):]
+        n = np.bincount(text[after], minlength=len(texts))
+        losses = []
+        for model, total, scale in zip(("target", "background"), sizes, scales):
+            uses = np.concatenate(_unpacked(known[model])) * scale
+            overall = (uses[at_word[after]] + 1) / (total * scale + words + 1)  # one more for words of neither model
+            likely = (uses[at_pair] + PRIOR_USES * overall) / (uses[at_word[after - 1]] + PRIOR_USES)
+            losses.append(np.bincount(text[after], -np.log(likely), len(texts)) / np.maximum(n, 1))
+        values = [n, *losses, losses[0] - losses[1]]
+        return pa.Table.from_arrays([*(texts[c] for c in keep), *(pa.array(v, type=t) for v, t in zip(values, types))], names=out.names)
+
+    return rows.groupBy("__block").cogroup(totals.select("block", "range", "target", "background").groupBy("block")) \
+        .applyInArrow(score, out)

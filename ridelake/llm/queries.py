@@ -49,9 +49,8 @@ def repetitive_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document is like those labelled good than like all."""
     docs = _table(spark, folder, "documents")
-    good = _table(spark, folder, "labels").filter((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
-    models = cross_entropy.train(docs.join(good, "doc_id", "left_semi"), docs)
-    return cross_entropy.cross_entropy_difference(docs, models, ["doc_id"])
+    good = _table(spark, folder, "labels").filter((F.col("quality") == 1) & ~held_out()).select("doc_id")
+    return cross_entropy.cross_entropy_difference(docs, good, ["doc_id"])
 
 
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -232,8 +232,26 @@ def test_cross_entropy_tells_good_texts_from_others(spark, data_dir):
 
 def test_cross_entropy_of_odd_texts(spark):
     docs = table(spark, [*ODD, *made_up(5)])
-    models = cross_entropy.train(docs.filter("doc_id > 8"), docs, vocabulary=50, places=1000)
-    rows = {r.doc_id: r for r in cross_entropy.cross_entropy_difference(docs, models, ["doc_id"]).collect()}
+    rows = {r.doc_id: r for r in cross_entropy.cross_entropy_difference(docs, docs.filter("doc_id > 8"), ["doc_id"]).collect()}
     assert rows[0].n_words == 0 and rows[0].difference == 0
     assert rows[9].difference < rows[7].difference
 
+
+def test_cross_entropy_counts_every_word_and_pair(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 1 << 18)  # several blocks
+    r = random.Random(6)
+    texts = [" ".join(f"w{r.randrange(100_000)}" for _ in range(2000)) + " the end" * 9 for _ in range(90)] + ["the end", "w1 unheard", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    split = [["", *(t or "").split()] for t in texts]
+    target, background = docs.filter("doc_id % 3 = 0"), docs.filter("doc_id != 91")
+    models = [[s for i, s in enumerate(split) if i % 3 == 0], [s for i, s in enumerate(split) if i != 91]]
+    words = [Counter(w for s in m for w in s) for m in models]
+    pairs = [Counter(p for s in m for p in zip(s, s[1:])) for m in models]
+    sizes, known = [c.total() for c in words], len({w for s in split for w in s}) + 1
+    for row in cross_entropy.cross_entropy_difference(docs, target, ["doc_id"], background).collect():
+        s, losses = split[row.doc_id], []
+        for w, p, scale in zip(words, pairs, (1, sizes[0] / sizes[1])):
+            likely = [(p[a, b] * scale + 20 * (w[b] * scale + 1) / (sizes[0] + known)) / (w[a] * scale + 20) for a, b in zip(s, s[1:])]
+            losses.append(-np.log(likely).mean() if likely else 0)
+        assert row.n_words == len(s) - 1
+        assert np.allclose([row.target_loss, row.background_loss, row.difference], [*losses, losses[0] - losses[1]])
