@@ -16,9 +16,10 @@ from ridelake.llm.texts import map_texts
 #: A part of a page is a template if this many different articles of its host stand beside it.
 LEAST_ARTICLES = 5
 #: Elements that never hold an article's text.
-NEVER = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button", "select",
+NEVER = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "button", "select",
          "textarea", "svg", "iframe", "object", "dialog", "menu", "canvas", "audio", "video"}
-#: Words of an id, class or role that mark a part as no article text.
+#: Words of an id, class or role that mark a part as no article text, as a form
+#: is marked by its element. Names of wrappers hold them too, such as has-sidebar.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "cookie", "cookies", "consent", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation",
          "newsletter", "notice", "popup", "promo", "related", "respond", "search", "share", "sharing", "sidebar", "social",
@@ -43,6 +44,8 @@ class _Element:
     inside: tuple[int, ...]  # numbers of the boxes around it, itself included
     removed: bool
     main: bool
+    level: int = 0  # 2 inside an article, 1 inside the main part
+    marks: tuple[int, ...] = ()  # numbers of the marked parts around it, itself included
     box: int | None = None
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
@@ -56,7 +59,9 @@ class PageParser(HTMLParser):
         self.open = [_Element("", (), False, False)]
         self.blocks: list[tuple[str, tuple[int, ...], bool]] = []  # text, boxes, inside the article
         self.hashes: list[int] = []
-        self._text: list[str] = []
+        self._found: list[tuple[list[tuple[str, _Element]], tuple[int, ...], bool]] = []  # blocks with all marked parts
+        self._text: list[tuple[str, _Element]] = []
+        self._marked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -67,14 +72,18 @@ class PageParser(HTMLParser):
         if tag in ENDED_BY:
             self._end(lambda e: e.tag in ENDED_BY[tag], ENDED_BY[tag])
         if tag == "br":
-            self._text.append(" ")
+            self._text.append((" ", self.open[-1]))
         if tag in VOID:
             return
         parent = self.open[-1]
         names = {w for k, v in attrs if k in ("id", "class", "role") and v for w in WORD.findall(v.lower())}
-        removed = parent.removed or tag in NEVER or tag not in ("html", "body", *MAIN) and bool(names & MARKS) \
+        removed = parent.removed or tag in NEVER \
             or tag == "article" and bool(names & {"comment", "comments"}) or tag == "header" and not parent.main
-        element = _Element(tag, parent.inside, removed, parent.main or tag in MAIN)
+        level = max(parent.level, {"article": 2, "main": 1}.get(tag, 0))
+        element = _Element(tag, parent.inside, removed, parent.main or tag in MAIN, level, parent.marks)
+        if tag == "form" or tag not in ("html", "body", *MAIN) and names & MARKS:
+            element.marks += (self._marked,)
+            self._marked += 1
         if tag in BOXES:
             element.box = len(self.hashes)
             element.inside += (element.box,)
@@ -94,13 +103,31 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].digest.update(data.encode("utf-8", "replace"))
         if not self.open[-1].removed:
-            self._text.append(data)
+            self._text.append((data, self.open[-1]))
 
     def close(self) -> None:
         super().close()
         self._end_block()
         while len(self.open) > 1:
             self._pop()
+        self._leave_out_marked()
+
+    def _leave_out_marked(self) -> None:
+        """Fill ``blocks``. A marked part goes unless it holds most of the text
+        of the articles, or else of the main part, or else of the page: then
+        it is what stands around the text."""
+        every = [(len(text.strip()), e) for pieces, _, _ in self._found for text, e in pieces]
+        level = max((e.level for n, e in every if n), default=0)
+        total, held = 0, [0] * self._marked
+        for n, element in every:
+            if element.level >= level:
+                total += n
+                for m in element.marks:
+                    held[m] += n
+        around = {m for m, n in enumerate(held) if 2 * n > total}
+        for pieces, inside, main in self._found:
+            if text := " ".join("".join(t for t, e in pieces if not e.marks or around.issuperset(e.marks)).split()):
+                self.blocks.append((text, inside, main))
 
     def _end(self, wanted, scoped: set[str]) -> None:
         """Close the innermost wanted element with all inside it. ``scoped``:
@@ -121,8 +148,8 @@ class PageParser(HTMLParser):
             self.hashes[element.box] = digest - (1 << 64) if digest >> 63 else digest
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            self.blocks.append((text, self.open[-1].inside, self.open[-1].main))
+        if self._text:
+            self._found.append((self._text, self.open[-1].inside, self.open[-1].main))
         self._text = []
 
 
@@ -143,7 +170,8 @@ def main_text(pages: DataFrame, least_articles: int = LEAST_ARTICLES) -> DataFra
     """(page_id, url, text, n_templates) of each row of ``pages`` (page_id, url,
     html): the article's blocks in page order, with an empty line between.
 
-    Menus, footers, forms and the like go by their element or name. What else
+    Menus, footers, forms and the like go by their element or name, but not a
+    form or a part of such a name that holds most of the text. What else
     belongs to the site shows by recurrence: each box of a page is hashed with
     all that it holds, and boxes found beside many different articles of the
     host are removed with their blocks. Copies of one article count as one, so

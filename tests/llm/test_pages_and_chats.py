@@ -33,6 +33,17 @@ def test_copies_of_an_article_are_no_template(spark):
     assert {r.text for r in pages.main_text(table).collect()} == {"Copied story"}
 
 
+def test_names_of_wrappers_remove_no_text():
+    story = "<article><h1>Title</h1><p>The whole story</p></article>"
+    beside = '<div class="sidebar"><p>Most read of all the stories of this week</p></div>'
+    related = '<div class="related"><article><p>Other</p></article></div>'
+    texts = lambda body: [t for t, _ in pages.read_page(page(body))[0]]
+    for start, end in (('<div class="has-sidebar">', "</div>"), ('<div id="search-results"><div class="no-sidebar">', "</div></div>"), ("<form>", "</form>")):
+        assert texts(f"{start}{story}{beside}{related}{end}") == ["Title", "The whole story"]
+        assert texts(f'{start}<p>A story without an article around it</p><div class="share">Share</div>{end}') == ["A story without an article around it"]
+    assert texts(f'<main>{story}<div class="comments"><p>{"I disagree. " * 9}</p></div></main>') == ["Title", "The whole story"]
+
+
 def test_only_maximal_conversations_stay(spark):
     r = random.Random(1)
     logs = []
