@@ -23,10 +23,16 @@ def exact_words(text: Column) -> Column:
     return _words(F.translate(F.coalesce(text.cast("string"), F.lit("")), UPPER, LOWER))
 
 
+def _lower(text: Column) -> Column:
+    """Unicode lower case, in which a letter doesn't depend on those around it:
+    a capital sigma would become another letter at the end of a word."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def loose_words(text: Column) -> Column:
     """The same words in Unicode lower case, which is faster; equal exact words
     are equal here, and stand at the same places."""
-    return _words(F.lower(F.coalesce(text.cast("string"), F.lit(""))))
+    return _words(_lower(F.coalesce(text.cast("string"), F.lit(""))))
 
 
 def _windows(items: DataFrame, item: str, window: int) -> DataFrame:
@@ -58,9 +64,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
     scratch = Scratch(docs.sparkSession)
     windows = scratch.store(_windows(benchmark, item, window).withColumn("window", F.xxhash64("words")))
     used = docs.select(F.explode(loose_words(F.col(text))).alias("word"))
-    terms = scratch.store(windows.select(F.explode(F.transform("words", lambda w: F.lower(w))).alias("word")).distinct())
+    terms = scratch.store(windows.select(F.explode(F.transform("words", _lower)).alias("word")).distinct())
     counts = scratch.store(used.join(terms, "word").groupBy("word").count())
-    placed = windows.select("window", "words", F.posexplode(F.transform("words", lambda w: F.lower(w))).alias("place", "word"))
+    placed = windows.select("window", "words", F.posexplode(F.transform("words", _lower)).alias("place", "word"))
     rarest = scratch.store(
         placed.join(counts, "word", "left").groupBy("window")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "place", "word")).alias("r"), F.first("words").alias("words"))

@@ -136,6 +136,14 @@ def test_contamination_equals_all_windows(spark):
     assert contamination.contamination(docs, benchmark.limit(0), ["doc_id"]).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_contamination_finds_copies_with_capital_sigma(spark):
+    item = "Ο Δ.Σ. της ΟΔΟΣ.Σ αποφάσισε"
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, item), (2, f"Χθες: {item}!"), (3, "Δ.Σ.")], "doc_id bigint, text string")
+    found = contamination.contamination(docs, benchmark, ["doc_id"]).collect()
+    assert {r.doc_id: r.n_hit for r in found} == {1: 7, 2: 7, 3: 0}
+
+
 # Made-up addresses and numbers; none belongs to anybody.
 PRIVATE = ["mail a.b@c.d._e@f.gh now", "ip 1.2.3.4.5 300.1.1.1 010.0.0.255", "card 4111 1111 1111 1111, 4111-1111-1111-1112",
            "+1 (988) 555-2485 and +1 22", "é +49 30 1234567 x@y.zz", "9" * 5000, "a" * 20000 + "@", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8"]
