@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import (bpe, contamination, conversations, cross_entropy, disclosure, pages, repetition, sharding, simhash,
+from ridelake.llm import (bpe, clustering, contamination, conversations, cross_entropy, disclosure, pages, repetition, sharding, simhash,
                           toxicity)
 
 TOKENIZER = "word_bpe_49k.json"
@@ -103,3 +103,15 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shuffle_into_shards(_table(spark, folder, "documents"), 8) \
         .select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
                 F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector after five rounds with 40 centroids, and how close the clusters are."""
+    members, centroids = clustering.cluster_vectors(_table(spark, folder, "embeddings"), clusters=40, rounds=5, seed="2")
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.col("point").cast("array<string>"), ","), 256)
+    # One row for each centroid.
+    facts = inertia.join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster").join(F.broadcast(total))
+    return members.join(F.broadcast(facts), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
