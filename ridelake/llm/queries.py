@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import (bpe, clustering, contamination, conversations, cross_entropy, disclosure, pages, repetition, sharding, simhash,
-                          toxicity)
+from ridelake.llm import (bpe, clustering, contamination, conversations, cross_entropy, disclosure, pages, repeats, repetition,
+                          sharding, simhash, toxicity)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -115,3 +115,9 @@ def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
     facts = inertia.join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster").join(F.broadcast(total))
     return members.join(F.broadcast(facts), "cluster") \
         .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words and more that stand earlier too."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
