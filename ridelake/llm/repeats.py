@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,20 @@ HOT_USES = 4096
 SHARD_WORDS = 1 << 21
 
 
-def number_words(texts: Sequence[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """The words of each text, and a 64-bit number for each of them."""
-    seen: dict[bytes, int] = {}
-    for text in texts:
-        words = (text or "").encode().split()
-        for word in set(words) - seen.keys():
-            seen[word] = xxhash.xxh64_intdigest(word)
-        yield words, np.fromiter(map(seen.__getitem__, words), np.uint64, len(words))
+class _Numbers(dict):
+    """A 64-bit number for each word."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = xxhash.xxh64_intdigest(word)
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def split_words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of each text; a NULL has none."""
+    return ((text or "").encode().split() for text in texts.to_pylist())
 
 
 def anchors(numbers: np.ndarray, window: int) -> np.ndarray:
@@ -76,9 +82,9 @@ def _mapped(df: DataFrame, rows, schema: str) -> DataFrame:
 
 def _anchor_uses(window: int):
     def run(batch: pa.RecordBatch) -> list:
-        found = []
-        for _, numbers in number_words(batch.column("text").to_pylist()):
-            anchor = anchors(numbers, window)
+        found, numbers = [], _Numbers()
+        for words in split_words(batch.column("text")):
+            anchor = anchors(numbers.of(words), window)
             found.append(np.unique(anchor[passages(anchor, window)[0]], return_counts=True))
         sizes = [len(a) for a, _ in found]
         keys = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc", "digest")]
@@ -90,10 +96,10 @@ def _anchor_uses(window: int):
 def _shared_passages(window: int):
     """Passages whose anchor has more than one use, each with where it is to be compared."""
     def run(batch: pa.RecordBatch) -> list:
-        row, place, compared, text = [], [], [], []
-        columns = zip(number_words(batch.column("text").to_pylist()), batch.column("repeated").to_pylist(), batch.column("hot").to_pylist())
-        for i, ((words, numbers), repeated, hot) in enumerate(columns):
-            anchor = anchors(numbers, window)
+        row, place, compared, text, numbers = [], [], [], [], _Numbers()
+        columns = zip(split_words(batch.column("text")), batch.column("repeated").to_pylist(), batch.column("hot").to_pylist())
+        for i, (words, repeated, hot) in enumerate(columns):
+            anchor = anchors(numbers.of(words), window)
             starts, ends = passages(anchor, window)
             known = np.isin(anchor[starts], repeated)
             for start, end in zip(starts[known].tolist(), ends[known].tolist()):
@@ -147,12 +153,12 @@ def first_uses(window: int):
 
 def _without_repeats(window: int):
     def run(batch: pa.RecordBatch) -> list:
-        made = [[], [], [], []]
+        made, numbers = [[], [], [], []], _Numbers()
         known = zip(*(batch.column(c).to_pylist() for c in ("repeated", "firsts")))
-        for (words, numbers), (repeated, firsts) in zip(number_words(batch.column("text").to_pylist()), known):
-            spans = np.empty((0, 2), np.int64)
+        for words, (repeated, firsts) in zip(split_words(batch.column("text")), known):
+            all_words, spans = len(words), np.empty((0, 2), np.int64)
             if repeated:
-                again = np.isin(anchors(numbers, window), repeated)
+                again = np.isin(anchors(numbers.of(words), window), repeated)
                 if firsts:
                     place, bits = (np.array([f[c] for f in firsts]) for c in ("place", "windows"))
                     use, offset = np.nonzero(bits[:, None] >> np.arange(window - ANCHOR + 1) & 1)
@@ -164,8 +170,8 @@ def _without_repeats(window: int):
                 inside = np.cumsum(covered) > 0
                 spans = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
                 words = [w for w, gone in zip(words, inside.tolist()) if not gone]
-            made[0].append(len(numbers))
-            made[1].append(len(numbers) - len(words))
+            made[0].append(all_words)
+            made[1].append(all_words - len(words))
             made[2].append([{"start": a, "end": b} for a, b in spans.tolist()])
             made[3].append(b" ".join(words).decode())
         return [batch.column("doc_key"), *made]
