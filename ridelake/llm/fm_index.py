@@ -73,10 +73,13 @@ class FmIndex:
 
     def shared(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(which, start, end): those of the text's own windows at ``starts`` that occur elsewhere
-        too, and their ranges of ``order``. A window is given up once it matches itself alone."""
-        which = np.arange(len(starts))
-        start, end = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.text))
-        for i in reversed(range(length)):
+        too, and their ranges of ``order``. A window is given up once it matches itself alone, or
+        beforehand if one of its numbers has no other use."""
+        once = np.concatenate([[0], np.cumsum((self.first[1:] - self.first[:-1])[self.text] == 1)])
+        which = np.flatnonzero(once[starts + length] == once[starts])
+        last = self.text[starts[which] + length - 1]
+        start, end = self.first[last], self.first[last + 1]
+        for i in reversed(range(length - 1)):
             start, end = self.extend(self.text[starts[which] + i], start, end)
             more = np.flatnonzero(end - start > 1)
             which, start, end = which[more], start[more], end[more]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +61,12 @@ def anchors(numbers: np.ndarray, window: int) -> np.ndarray:
 
 def passages(anchor: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(start, end) of runs of windows with one anchor, of as many windows as can hold the same run of words."""
-    starts = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]))
-    sizes, most = np.diff(starts, append=len(anchor)), window - ANCHOR + 1
+    if not len(anchor):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    edges = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, [len(anchor)]])
+    starts, sizes, most = edges[:-1], edges[1:] - edges[:-1], window - ANCHOR + 1
+    if sizes.max() <= most:
+        return starts, edges[1:]
     parts = -(-sizes // most)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     starts = np.repeat(starts, parts) + part * most
@@ -119,11 +125,14 @@ def _shared_passages(window: int):
 def first_uses(window: int):
     """For the passages of one shard: the windows that occur nowhere earlier, as bits of ``windows``."""
     def run(table: pa.Table) -> pa.Table:
-        numbers: dict[bytes, int] = {}
-        words = [[numbers.setdefault(w, len(numbers) + 1) for w in p.encode().split()] for p in table["passage"].to_pylist()]
-        sizes = np.array([len(w) for w in words])
-        text = np.array([n for w in words for n in (*w, 0)])
+        words = [*split_words(table["passage"])]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         begins = np.cumsum(sizes + 1) - sizes - 1
+        text = np.zeros(sizes.sum() + len(sizes), np.int64)
+        used = np.ones(len(text), bool)
+        used[begins + sizes] = False
+        numbers = defaultdict(count(1).__next__)
+        text[used] = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
         doc, digest, place = (table[c].to_numpy() for c in ("doc", "digest", "place"))
         order = np.lexsort([digest, doc])
         new = np.diff(doc[order], prepend=doc[order[:1]]) != 0
@@ -174,7 +183,7 @@ def _without_repeats(window: int):
             made[1].append(all_words - len(words))
             made[2].append([{"start": a, "end": b} for a, b in spans.tolist()])
             made[3].append(b" ".join(words).decode())
-        return [batch.column("doc_key"), *made]
+        return [batch.column("doc"), *made]
 
     return run
 
@@ -211,9 +220,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
     firsts = distinct.select("first.*", "passage", shard.alias("shard")).groupBy("shard") \
         .applyInArrow(first_uses(window), "doc bigint, digest bigint, place bigint, windows bigint") \
         .groupBy("doc", "digest").agg(F.collect_list(F.struct("place", "windows")).alias("firsts"))
-    known = scratch.store(repeated.select("doc", "digest", "repeated").join(firsts, ["doc", "digest"], "left"))
+    known = repeated.select("doc", "digest", "repeated").join(firsts, ["doc", "digest"], "left")
     kind = docs.schema[key].dataType.simpleString()
-    finished = _mapped(rows.withColumn("doc_key", F.when(F.col("doc") > -(1 << 63), F.col("doc"))).join(known, ["doc", "digest"], "left"),
-                       _without_repeats(window),
-                       "doc_key bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, text string")
-    return finished.select(F.col("doc_key").cast(kind).alias(key), "n_words", "n_removed", "removed", "text")
+    # The texts are dealt by document once, for both joins.
+    finished = _mapped(rows.join(known, ["doc", "digest"], "left"), _without_repeats(window),
+                       "doc bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, text string")
+    return finished.select(F.when(F.col("doc") > -(1 << 63), F.col("doc")).cast(kind).alias(key), "n_words", "n_removed", "removed", "text")
