@@ -12,81 +12,87 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ridelake.model import SATELLITES, SatelliteSpec
+from ridelake.model import POSITIONS_TABLE, SATELLITES, SatelliteSpec
 from ridelake.operators.history import global_positions
 from ridelake.operators.quantiles import exact_percentiles
 from ridelake.operators.vault import satellite_rows
 from ridelake.plans import marts
 from ridelake.plans.vault import VaultInputs, load_vault
 from ridelake.session import ensure_utc
-from ridelake.sources.store import Warehouse
-from ridelake.sources.tables import changes
+from ridelake.sources.store import Ledger, Warehouse
+from ridelake.sources.tables import changes, read_table
 
 
 # Partition column holding the hash bucket of a satellite's key.
 BUCKET = "key_bucket"
+# Folders that the changes of a bucket may lie in before they are joined into one.
+MOST_FOLDERS = 16
 
 
 class SatelliteLoader:
     """A satellite kept in the warehouse with the change rows it was built from.
 
-    Both tables are partitioned by a hash bucket of the business key.
-    ``merge`` appends the batch's new rows to the change store (rows already
+    Both tables are divided by a hash bucket of the business key.
+    ``merge`` adds the batch's new rows to the change store (rows already
     stored are skipped), rebuilds the versions of the keys the batch touches
     from their whole stored history, and rewrites only the touched buckets of
-    the satellite, so the cost of a batch follows the batch, not the history.
-    Rerunning a batch changes nothing.
+    the satellite. Both tables change in one commit: a merge that is cut off
+    at any point changes nothing, and rerunning a batch changes nothing.
     """
 
     def __init__(self, wh: Warehouse, spec: SatelliteSpec, name: str, buckets: int = 64):
-        self.wh, self.spec, self.buckets = wh, spec, buckets
-        self.sat_table = f"{name}/{spec.table}"
-        self.change_table = f"{name}/{spec.table}_changes"
-        self.staging = f"{name}/{spec.table}_staged"
+        self.spec, self.buckets = spec, buckets
+        self.ledger = Ledger(wh, f"{name}/{spec.table}")
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.spec.key)), F.lit(self.buckets)).cast("int")
 
-    def current(self) -> DataFrame:
-        return self.wh.read_partitioned(self.sat_table).drop(BUCKET)
+    def _versions(self, changes: DataFrame) -> DataFrame:
+        return satellite_rows(self.spec, changes)
+
+    def current(self, change_schema: StructType | None = None) -> DataFrame:
+        """The satellite as last committed."""
+        state = self.ledger.state()
+        schema = StructType.fromJson(state["schema"]) if "schema" in state else self._versions(
+            self.ledger.wh.spark.createDataFrame([], change_schema)).schema
+        return self.ledger.read(state, "versions", schema)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         key = self.spec.key
-        cols = [key, *self.spec.attrs, "change_time", "is_deleted", "msg_offset"]
-        batch = batch.select(*cols).withColumn(BUCKET, self._bucket())
-        if not self.wh.has_folder(self.sat_table):
-            self.wh.write_partitions(self.change_table, batch, [BUCKET], replace_all=True)
-            stored = self.wh.read_partitioned(self.change_table)
-            sat = satellite_rows(self.spec, stored).withColumn(BUCKET, self._bucket())
-            self.wh.write_partitions(self.sat_table, sat, [BUCKET], replace_all=True)
-            return self.current()
-        # At most ``buckets`` values: the partitions this batch touches.
-        touched_buckets = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+        batch = batch.select(key, *self.spec.attrs, "change_time", "is_deleted", "msg_offset")
+        # At most ``buckets`` values: the parts this batch touches.
+        touched_buckets = [str(r[0]) for r in batch.select(self._bucket()).distinct().collect()]
         if not touched_buckets:
-            return self.current()
-        in_touched = F.col(BUCKET).isin(touched_buckets)
-        old = self.wh.read_partitioned(self.change_table).where(in_touched)
+            return self.current(batch.schema)
+        state = self.ledger.state()
+        tables = {t: dict(state["tables"].get(t, {})) for t in ("changes", "versions")}
+        old = self.ledger.read(state, "changes", batch.schema, touched_buckets)
+        # Copies of a row share their key and offset; NULL keys match none and are not loaded.
         new = batch.join(old.select(key, "msg_offset"), [key, "msg_offset"], "left_anti")
-        self.wh.append_partitions(self.change_table, new.select(*cols, BUCKET), [BUCKET])
+        crowded = [b for b in touched_buckets if len(tables["changes"].get(b, [])) >= MOST_FOLDERS]
+        added = self.ledger.write("changes", new.unionByName(
+            self.ledger.read(state, "changes", batch.schema, crowded)).withColumn(BUCKET, self._bucket()), [BUCKET])
+        for b, folder in added.items():
+            tables["changes"][b] = [*([] if b in crowded else tables["changes"].get(b, [])), folder]
 
         touched = batch.select(key).distinct()
-        history = self.wh.read_partitioned(self.change_table).where(in_touched).join(
-            touched, key, "left_semi")
-        rebuilt = satellite_rows(self.spec, history).withColumn(BUCKET, self._bucket())
-        kept = self.wh.read_partitioned(self.sat_table).where(in_touched).join(
-            touched, key, "left_anti")
-        staged = self.wh.replace(self.staging, kept.unionByName(rebuilt))
-        self.wh.write_partitions(self.sat_table, staged, [BUCKET])
-        present = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
-        self.wh.remove_partitions(
-            self.sat_table, [f"{BUCKET}={b}" for b in touched_buckets if b not in present])
+        history = self.ledger.read({"tables": tables}, "changes", batch.schema, touched_buckets)
+        rebuilt = self._versions(history.join(touched, key, "left_semi"))
+        kept = self.ledger.read(state, "versions", rebuilt.schema, touched_buckets).join(touched, key, "left_anti")
+        written = self.ledger.write("versions", kept.unionByName(rebuilt).withColumn(BUCKET, self._bucket()), [BUCKET])
+        for b in touched_buckets:
+            tables["versions"].pop(b, None)
+        tables["versions"] |= {b: [folder] for b, folder in written.items()}
+        self.ledger.commit({"tables": tables, "schema": json.loads(rebuilt.schema.json())})
         return self.current()
 
 
@@ -246,7 +252,7 @@ def mart_publish(spark: SparkSession, source_dir: str,
     reports = []
     for name, mart in config.items():
         rows = (spark.sql(mart.sql, **{t: vault[t] for t in mart.inputs})
-                if mart.sql else marts.compute_mart(spark, source_dir, name, vault))
+                if mart.sql else marts.compute_mart(name, vault, read_table(spark, source_dir, POSITIONS_TABLE)))
         served = wh.replace(f"served/{name}", rows)
         reports.append(served.agg(
             F.count(F.lit(1)).alias("rows"),

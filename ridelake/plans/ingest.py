@@ -17,7 +17,7 @@ from ridelake.model import CDC_ENTITIES, LOAD_SOURCE, GPS_LOAD_SOURCE, POSITIONS
 from ridelake.operators.history import last_row_per_key
 from ridelake.session import ensure_utc
 from ridelake.sources import messages as msg
-from ridelake.sources.store import Warehouse
+from ridelake.sources.store import Ledger, Warehouse
 from ridelake.sources.tables import conform_positions, read_table
 
 # ----------------------------------------------------------------------------
@@ -67,50 +67,122 @@ def gps_day(df: DataFrame) -> F.Column:
     return F.to_date(parse_rfc3339("event_type"))
 
 
-def land_topics(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
-    """Decodes every change topic and the GPS topic into one lake folder per
-    entity, partitioned by day, and the failures into a rejects table.
+# Greater than the number of any topic partition.
+PARTITIONS = 1 << 16
+ENTITIES = (*CDC_ENTITIES, "positions")
 
-    Each run replaces the lake folders with what the log holds, so a rerun
-    over the same messages adds no rows.
+
+def topic_of(entity: str) -> str:
+    return msg.GPS_TOPIC if entity == "positions" else msg.change_topic(entity)
+
+
+class TopicLake:
+    """The lake that topics are landed in, run by run.
+
+    Each run reads the messages after the last offset of every topic
+    partition and adds them to one folder per entity, by day. The offsets are
+    committed together with the rows, so a run that is repeated or cut off
+    neither loses nor repeats a message, and days that the broker has
+    forgotten stay. Messages that can't be decoded lie beside the others, with
+    a reason. Each message is read and parsed once.
     """
-    log = read_table(spark, source_dir, TOPIC_TABLE)
-    plans: dict[str, DataFrame] = {}
-    for entity in CDC_ENTITIES:
-        rows = msg.decode_changes(log, entity).drop("partition", "offset")
-        plans[entity] = rows.withColumn("day", change_day(rows))
-    gps = msg.decode_gps(log).drop("partition", "offset")
-    plans["positions"] = gps.withColumn("day", gps_day(gps))
-
-    def land(entity: str) -> DataFrame:
-        return wh.replace(f"lake/{entity}", plans[entity], partition_by=["day"])
-
-    # Independent writes: submitted from several threads, Spark runs them
-    # side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rejected = pool.submit(wh.replace, "lake/rejects", msg.rejects(log))
-        landed = dict(zip(plans, pool.map(land, plans)))
-        rejected.result()
-    return landed
-
-
-def read_lake(wh: Warehouse, entity: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """One landed entity; a ``days`` range (inclusive) prunes day partitions."""
-    df = wh.read(f"lake/{entity}")
-    if days is not None:
-        df = df.where(F.col("day").between(F.lit(days[0]), F.lit(days[1])))
-    return df
+
+    def __init__(self, wh: Warehouse, name: str = "topic_lake"):
+        self.wh, self.ledger = wh, Ledger(wh, name)
+
+    def offsets(self) -> dict[str, dict[str, int]]:
+        """The next offset to read, by topic and partition."""
+        return self.ledger.state().get("offsets", {})
+
+    def _unread(self, log: DataFrame) -> DataFrame:
+        """Messages of the landed topics from the stored offsets on."""
+        first = self.wh.spark.createDataFrame(
+            [(t, int(p), o) for t, of in self.offsets().items() for p, o in of.items()],
+            "topic string, partition int, next long")
+        wanted = log.where(F.col("topic").isin(*map(topic_of, ENTITIES)))
+        # A row for each topic partition.
+        return wanted.join(F.broadcast(first), ["topic", "partition"], "left").where(
+            F.col("next").isNull() | (F.col("offset") >= F.col("next"))).drop("next")
+
+    def run(self, log: DataFrame) -> dict[str, int]:
+        """Lands what is new in ``log``, which has the columns of a Kafka source;
+        returns the number of messages read for each entity."""
+        unread = self._unread(log)
+        # One row for each topic partition. Messages that arrive from now on are left to the next run.
+        ends = unread.groupBy("topic", "partition").agg(
+            F.max("offset").alias("last"), F.count(F.lit(1)).alias("messages")).collect()
+        if not ends:
+            return dict.fromkeys(ENTITIES, 0)
+        state = self.ledger.state()
+        number = str(state.get("run", 0) + 1)
+        tables = {t: dict(parts) for t, parts in state["tables"].items()}
+        offsets = {t: dict(of) for t, of in state.get("offsets", {}).items()}
+        for e in ends:
+            offsets.setdefault(e.topic, {})[str(e.partition)] = e["last"] + 1
+        last = self.wh.spark.createDataFrame([(e.topic, e.partition, e["last"]) for e in ends],
+                                             "topic string, partition int, last long")
+        batch = unread.join(F.broadcast(last), ["topic", "partition"]).where(F.col("offset") <= F.col("last"))
+
+        def land(entity: str) -> None:
+            written = self.ledger.write(entity, _decoded(batch, entity), ["rejected", "day"])
+            for part, folder in written.items():
+                kind = "rejects" if part == "true" else "rows"
+                tables.setdefault(f"{entity}/{kind}", {})[number] = [folder]
+
+        read = {entity: sum(e.messages for e in ends if e.topic == topic_of(entity)) for entity in ENTITIES}
+        # Independent writes: submitted from several threads, Spark runs them side by side.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(land, [e for e, n in read.items() if n]))
+        self.ledger.commit({"tables": tables, "offsets": offsets, "run": int(number)})
+        return read
+
+    def runs(self) -> list[str]:
+        """The numbers of the runs that found messages."""
+        return [str(i + 1) for i in range(self.ledger.state().get("run", 0))]
+
+    def _table(self, entity: str, kind: str, runs: list[str] | None) -> DataFrame:
+        state = self.ledger.state()
+        schema = _decoded(self.wh.spark.createDataFrame([], MESSAGE_COLUMNS), entity).schema
+        held = {"tables": {entity: state["tables"].get(f"{entity}/{kind}", {})}}
+        return self.ledger.read(held, entity, schema, runs)
+
+    def rows(self, entity: str, runs: list[str] | None = None) -> DataFrame:
+        """Landed rows of an entity with ``day`` (a filter on it prunes folders), of all runs or the given ones."""
+        return self._table(entity, "rows", runs).drop("reason", "raw_value", "rejected")
+
+    def rejects(self, runs: list[str] | None = None) -> DataFrame:
+        """Messages that couldn't be decoded, with the first check that failed."""
+        return reduce(DataFrame.unionByName, [
+            self._table(e, "rejects", runs).select(F.lit(topic_of(e)).alias("topic"), "partition", "offset", "reason", "raw_value")
+            for e in ENTITIES])
+
+
+MESSAGE_COLUMNS = ("key binary, value binary, topic string, partition int, offset long, "
+                   "timestamp timestamp, timestampType int")
+
+
+def _decoded(messages: DataFrame, entity: str) -> DataFrame:
+    """All messages of an entity's topic but tombstones: decoded, or with the reason why not and the text."""
+    m = msg.parsed(messages.where((F.col("topic") == F.lit(topic_of(entity))) & F.col("value").isNotNull()))
+    gps = entity == "positions"
+    m = m.withColumn("reason", msg.gps_reason() if gps else msg.change_reason(entity))
+    rejected = F.col("reason").isNotNull()
+    rows = m.select(
+        "partition", "offset", *(msg.landed_gps_columns() if gps else msg.landed_change_columns(entity)),
+        F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_timestamp"), "reason",
+        F.when(rejected, F.col("value").cast("string")).alias("raw_value"), rejected.alias("rejected"))
+    return rows.withColumn("day", F.when(~F.col("rejected"), gps_day(rows) if gps else change_day(rows)))
 
 
 def topic_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands the change and GPS topics; reports landed rows per entity and day."""
     ensure_utc(spark)
-    wh = Warehouse.for_source(spark, source_dir)
-    landed = land_topics(spark, source_dir, wh)
+    lake = TopicLake(Warehouse.for_source(spark, source_dir))
+    lake.run(read_table(spark, source_dir, TOPIC_TABLE))
     counts = [
-        df.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+        lake.rows(entity).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(entity).alias("entity"), "day", "rows")
-        for entity, df in landed.items()
+        for entity in ENTITIES
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -8,14 +8,16 @@ links and satellites rebuilt) and returns the tables as stored.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.columns import in_vault_range
+from ridelake.functions.columns import in_vault_range, open_ended, utc_instant
 from ridelake.model import (
     CDC_ENTITIES,
     GPS_LOAD_SOURCE,
@@ -26,7 +28,7 @@ from ridelake.model import (
     SATELLITES,
 )
 from ridelake.operators.history import latest_per_key_time
-from ridelake.operators.vault import hub_rows, link_rows, merge_hub, satellite_rows
+from ridelake.operators.vault import hub_rows, link_rows, merge_hub, satellite_rows, surrogate_key_lookup
 from ridelake.session import ensure_utc
 from ridelake.sources.store import Warehouse
 from ridelake.sources.tables import changes, conform_positions, loadable_positions, read_table
@@ -39,10 +41,13 @@ VAULT_TABLES = (*HUBS, *LINKS, *SATELLITES)
 
 class VaultInputs:
     """Conformed inputs of one source folder, as plans: each table's scan reads
-    only the columns it needs."""
+    only the columns it needs. ``overrides`` are conformed changes by entity that
+    take the place of the folder's; ``landed_positions`` are GPS rows that do."""
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None,
+                 landed_positions: DataFrame | None = None):
+        self._landed_positions = landed_positions
         self.spark = spark
         self.source_dir = source_dir
         self._changes: dict[str, DataFrame] = dict(overrides or {})
@@ -73,17 +78,21 @@ class VaultInputs:
         for name in names:
             wh.discard(name)
 
+    def landed_positions(self) -> DataFrame:
+        """GPS rows as they landed."""
+        if self._landed_positions is not None:
+            return self._landed_positions
+        return read_table(self.spark, self.source_dir, POSITIONS_TABLE)
+
     def positions(self) -> DataFrame:
         """Loadable GPS rows keyed by ``position_event_id``, timed by event time."""
-        landed = read_table(self.spark, self.source_dir, POSITIONS_TABLE)
-        return (loadable_positions(landed)
+        return (loadable_positions(self.landed_positions())
                 .withColumnRenamed("event_id", "position_event_id")
                 .withColumn("is_deleted", F.lit(False)))
 
     def vehicle_reports(self) -> DataFrame:
         """Vehicles and times of GPS rows with a valid time, with or without an event id."""
-        landed = read_table(self.spark, self.source_dir, POSITIONS_TABLE)
-        return conform_positions(landed).where(in_vault_range("event_time")).select("vehicle_id", "event_time")
+        return conform_positions(self.landed_positions()).where(in_vault_range("event_time")).select("vehicle_id", "event_time")
 
 
 def build_hub(inputs: VaultInputs, entity: str) -> DataFrame:
@@ -135,6 +144,47 @@ def build_table(inputs: VaultInputs, name: str) -> DataFrame:
     return build_satellite(inputs, name)
 
 
+def hubs_of(table: str) -> tuple[str, ...]:
+    """The hubs whose ids a link or satellite holds."""
+    if table in LINKS:
+        return LINKS[table].driving_hub, LINKS[table].other_hub
+    return (SATELLITES[table].entity,)
+
+
+def with_hub_ids(rows: DataFrame, table: str, hubs: dict[str, DataFrame]) -> DataFrame:
+    """A link or satellite with the ids that the hubs hold for its keys."""
+    if table in LINKS:
+        spec = LINKS[table]
+        ends = [(spec.driving_hub, spec.driving_key, f"hub_{spec.driving_hub}_id"),
+                (spec.other_hub, spec.other_key, f"hub_{spec.other_hub}_id")]
+    else:
+        spec = SATELLITES[table]
+        ends = [(spec.entity, spec.key, "id")]
+    for entity, key, column in ends:
+        hub = hubs[entity].withColumnRenamed(HUB_KEYS[entity], key)
+        rows = surrogate_key_lookup(rows, hub, key, entity, column).select(*rows.columns)
+    return rows
+
+
+def key_report(vault: dict[str, DataFrame]) -> DataFrame:
+    """Each hub key with its id, the satellite versions under that id, and the link
+    rows that hold the id at either end. Takes all 19 vault tables."""
+    reports = []
+    for entity, key in HUB_KEYS.items():
+        satellite = next(s for s in SATELLITES.values() if s.entity == entity)
+        uses = [vault[satellite.table].select("id", F.lit(1).alias("versions"), F.lit(0).alias("link_rows"))]
+        for name in LINKS:
+            if entity in hubs_of(name):
+                uses.append(vault[name].select(F.col(f"hub_{entity}_id").alias("id"), F.lit(0).alias("versions"),
+                                               F.lit(1).alias("link_rows")))
+        counted = reduce(DataFrame.unionByName, uses).groupBy("id").agg(
+            F.sum("versions").alias("versions"), F.sum("link_rows").alias("link_rows"))
+        reports.append(vault[f"h_{entity}"].join(counted, "id", "left").select(
+            F.lit(entity).alias("entity"), F.col(key).cast("string").alias("key_value"), "id", "load_date",
+            F.coalesce("versions", F.lit(0)).alias("versions"), F.coalesce("link_rows", F.lit(0)).alias("link_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def load_vault(
     spark: SparkSession,
     source_dir: str,
@@ -142,12 +192,16 @@ def load_vault(
     warehouse: Warehouse | None = None,
     inputs: VaultInputs | None = None,
     prefix: str = "vault",
+    stored_ids: bool = False,
 ) -> dict[str, DataFrame]:
     """Loads the named vault tables into the warehouse; returns them as stored.
 
     Hubs keep the keys they already hold and add only new ones; links and
     satellites are rebuilt from the whole change log, so a rerun over the
     same input leaves every table unchanged.
+
+    ``stored_ids``: the hubs may hold ids from an earlier system. Link ends and
+    satellites then take their ids from the hubs, which have to be among the tables.
     """
     ensure_utc(spark)
     wh = warehouse or Warehouse.for_source(spark, source_dir)
@@ -162,6 +216,8 @@ def load_vault(
         if name.startswith("h_"):
             existing = wh.read(target) if wh.exists(target) else None
             df = merge_hub(existing, df, HUB_KEYS[name[2:]])
+        elif stored_ids:
+            df = with_hub_ids(df, name, {h: hubs[f"h_{h}"].result() for h in hubs_of(name)})
         return wh.replace(target, df)
 
     # The tables are independent Spark jobs; submitting them from several
@@ -170,6 +226,8 @@ def load_vault(
         with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
             hubs = {n: pool.submit(store, n) for n in names if n not in entity}
             list(pool.map(lambda e: inputs.share(e, wh, shared[e]), shared))
+            if stored_ids:
+                wait(hubs.values())
             others = {n: pool.submit(store, n) for n in entity}
             stored = {n: (hubs | others)[n].result() for n in names}
     finally:
@@ -269,3 +327,28 @@ def vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def snapshots(vault: dict[str, DataFrame], instants: list[dt.datetime]) -> dict[str, DataFrame]:
+    """For each satellite the versions valid at each of ``instants``, with
+    ``snapshot_ts``. One pass: a version finds its own instants, so there is no join."""
+    # As many as were asked for.
+    grid = F.array(*[F.lit(t).cast("timestamp") for t in sorted(set(instants))])
+    end = open_ended("valid_to")
+    valid = F.filter(grid, lambda t: (F.col("valid_from") <= t) & (end.isNull() | (t < end)))
+    return {s.entity: vault[s.table].select("*", F.explode(valid).alias("snapshot_ts")) for s in SATELLITES.values()}
+
+
+MIDNIGHTS = tuple(f"2025-03-{day:02}" for day in range(4, 11))
+
+
+def vault_snapshots(spark: SparkSession, source_dir: str, instants: Sequence[dt.datetime | str] = MIDNIGHTS) -> DataFrame:
+    """The keys of all satellites at each of ``instants`` (UTC), so that states can be
+    compared without interval logic. One stored table per entity also holds the attributes."""
+    wh = Warehouse.for_source(spark, source_dir)
+    vault = load_vault(spark, source_dir, tuple(SATELLITES), wh)
+    made = snapshots(vault, [utc_instant(t) for t in instants])
+    stored = {e: wh.replace(f"snapshots/{e}", df, partition_by=["snapshot_ts"]) for e, df in made.items()}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(e).alias("entity"), F.col(HUB_KEYS[e]).cast("string").alias("key_value"), "snapshot_ts", "id", "valid_from")
+        for e, df in stored.items()])

@@ -39,14 +39,17 @@ def export_marts(spark: SparkSession, source_dir: str, url: str, properties: dic
     vault tables the marts came from back over the connection."""
     from ridelake.plans import incremental, marts
     from ridelake.plans.vault import load_vault
+    from ridelake.model import POSITIONS_TABLE
     from ridelake.sources.store import Warehouse
+    from ridelake.sources.tables import table_path
 
     tables = tables or {name: name for name in incremental.PUBLISHED_MARTS}
     wh = Warehouse.for_source(spark, source_dir)
     needed = sorted({t for name in tables for t in marts.MART_INPUTS[name]})
     vault = load_vault(spark, source_dir, needed, wh)
     for name, target in tables.items():
-        append(marts.compute_mart(spark, source_dir, name, vault), url, target, properties)
+        positions = spark.read.parquet(table_path(source_dir, POSITIONS_TABLE))
+        append(marts.compute_mart(name, vault, positions), url, target, properties)
     for name, df in vault.items():
         df.write.jdbc(url, name, mode="overwrite", properties=properties)
     return {name: read_table(spark, url, name, properties) for name in vault}

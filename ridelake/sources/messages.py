@@ -176,12 +176,8 @@ def typed_changes(landed: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def decode_gps(messages: DataFrame) -> DataFrame:
-    """GPS messages that decode, in the landed layout of ``vehicle_positions``
-    plus ``partition`` and ``offset``."""
-    m = parsed(messages.where(
-        (F.col("topic") == F.lit(GPS_TOPIC)) & F.col("value").isNotNull()
-    ))
+def landed_gps_columns() -> list[Column]:
+    """Typed columns of a GPS event in the landed layout."""
     v = F.col("__v")
     coords = F.when(
         F.schema_of_variant(_field(v, "coordinates")).startswith("OBJECT"),
@@ -190,15 +186,18 @@ def decode_gps(messages: DataFrame) -> DataFrame:
             F.try_variant_get(v, "$.coordinates.longitude", "double").alias("longitude"),
         ),
     )
+    return [coords.alias(name) if kind == "coords" else _get(v, name, kind).alias(name)
+            for name, kind in GPS_FIELDS.items()]
+
+
+def decode_gps(messages: DataFrame) -> DataFrame:
+    """GPS messages that decode, in the landed layout of ``vehicle_positions``
+    plus ``partition`` and ``offset``."""
+    m = parsed(messages.where(
+        (F.col("topic") == F.lit(GPS_TOPIC)) & F.col("value").isNotNull()
+    ))
     return m.where(gps_reason().isNull()).select(
-        "partition", "offset",
-        _get(v, "event_id", "str").alias("event_id"),
-        _get(v, "vehicle_id", "int").alias("vehicle_id"),
-        _get(v, "route_number", "str").alias("route_number"),
-        _get(v, "event_type", "str").alias("event_type"),
-        coords.alias("coordinates"),
-        _get(v, "speed_kmh", "num").alias("speed_kmh"),
-        _get(v, "passengers_estimated", "int").alias("passengers_estimated"),
+        "partition", "offset", *landed_gps_columns(),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_timestamp"),
     )

@@ -77,6 +77,10 @@ class _Fs:
     def remove(self, path: str) -> None:
         self._fs.delete(self._path_cls(path), True)
 
+    def move(self, path: str, target: str) -> bool:
+        """Renames a file; False if that fails, as where the target exists."""
+        return not self.exists(target) and bool(self._fs.rename(self._path_cls(path), self._path_cls(target)))
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._path_cls(path), True)
         try:
@@ -141,6 +145,12 @@ class Warehouse:
             reader = reader.schema(StructType.fromJson(json.loads(text)))
         return reader.parquet(target)
 
+    def view(self, view: str, name: str, session: SparkSession) -> None:
+        """Makes a table known to ``session`` as the temporary view ``view``."""
+        target = f"{self.path(name)}/{self._versions(name)[-1]}"
+        schema = StructType.fromJson(json.loads(self._fs.read_text(f"{target}/{_SCHEMA}")))
+        session.read.schema(schema).parquet(target).createOrReplaceTempView(view)
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Writes ``df`` as the new version of ``name`` and returns that
         version read back (which also cuts the lineage)."""
@@ -204,3 +214,69 @@ class Warehouse:
 
     def read_partitioned(self, name: str) -> DataFrame:
         return self._read_version(self.path(name))
+
+
+class Ledger:
+    """Tables that change together, and what has been read to make them.
+
+    Rows go to new folders, which nothing reads yet. ``commit`` then writes
+    one small file with the whole state: which folders make up each table, and
+    whatever else belongs to it, such as offsets. A file appears whole or not
+    at all, and readers follow the newest, so a job that stops at any point
+    leaves the state before it, and can simply run again.
+
+    ``state["tables"]`` is {table: {part: [folders]}}. A part is what is replaced
+    as a whole, for instance a hash bucket of keys. One job writes at a time.
+    """
+
+    def __init__(self, wh: Warehouse, name: str):
+        self.wh, self.root = wh, wh.path(name)
+        self._made: set[str] = set()
+        self._superseded: list[str] = []
+
+    def _commits(self) -> list[str]:
+        return sorted(c for c in self.wh._fs.children(f"{self.root}/commits") if c.endswith(".json"))
+
+    def state(self) -> dict:
+        commits = self._commits()
+        if not commits:
+            return {"tables": {}}
+        return json.loads(self.wh._fs.read_text(f"{self.root}/commits/{commits[-1]}"))
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str]) -> dict[str, str]:
+        """Writes rows to a new folder; returns the folder of each value of the
+        first of ``partition_by`` that has rows."""
+        folder = f"{table}/written={uuid.uuid4().hex}"
+        (df.hint("rebalance", *map(F.col, partition_by)).write.option("compression", "zstd")
+         .partitionBy(*partition_by).parquet(f"{self.root}/{folder}"))
+        parts = [c for c in self.wh._fs.children(f"{self.root}/{folder}") if c.startswith(f"{partition_by[0]}=")]
+        made = {p.split("=", 1)[1]: f"{folder}/{p}" for p in parts}
+        self._made.update(made.values())
+        return made
+
+    def commit(self, state: dict) -> None:
+        """Makes ``state`` the current one. Folders that this object wrote and that
+        neither it nor the state before refers to are removed."""
+        before, commits = self.state(), self._commits()
+        number = int(commits[-1].split(".")[0]) + 1 if commits else 1
+        written = f"{self.root}/commits/.{uuid.uuid4().hex}"
+        self.wh._fs.write_text(written, json.dumps(state))
+        if not self.wh._fs.move(written, f"{self.root}/commits/{number:012d}.json"):
+            raise RuntimeError(f"another job has changed the tables under {self.root}")
+        for folder in self._superseded:
+            self.wh._fs.remove(f"{self.root}/{folder}")
+        gone = set(self._folders(before)) - set(self._folders(state))
+        self._superseded = sorted(gone & self._made)
+
+    @staticmethod
+    def _folders(state: dict) -> list[str]:
+        return [f for parts in state["tables"].values() for folders in parts.values() for f in folders]
+
+    def read(self, state: dict, table: str, schema: StructType, parts=None) -> DataFrame:
+        """Rows of ``table`` in ``parts`` (default: all), with the columns of ``schema``."""
+        held = state["tables"].get(table, {})
+        folders = [f for p in (held if parts is None else map(str, parts)) for f in held.get(p, [])]
+        if not folders:
+            return self.wh.spark.createDataFrame([], schema)
+        return self.wh.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(
+            *[f"{self.root}/{f}" for f in folders]).select(*schema.names)

@@ -4,13 +4,15 @@ timestamp, timestampType), in batch or as a stream."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_topic(spark: SparkSession, source: str, topic: str, fmt: str = "parquet",
-               options: dict[str, str] | None = None) -> DataFrame:
-    """All messages of ``topic`` from the earliest offset.
+def read_topics(spark: SparkSession, source: str, topics: Sequence[str], fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """All messages of ``topics`` that the source still holds.
 
     ``fmt="kafka"``: ``source`` is the bootstrap server list. Otherwise
     ``source`` is a Parquet message log, filtered on ``topic`` (the filter
@@ -18,12 +20,12 @@ def read_topic(spark: SparkSession, source: str, topic: str, fmt: str = "parquet
     """
     if fmt == "kafka":
         reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", source)
-                  .option("subscribe", topic).option("startingOffsets", "earliest")
+                  .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
                   .option("endingOffsets", "latest"))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load()
-    return spark.read.parquet(source).where(F.col("topic") == F.lit(topic))
+    return spark.read.parquet(source).where(F.col("topic").isin(*topics))
 
 
 def stream_topic(spark: SparkSession, source: str, topic: str, fmt: str = "parquet",

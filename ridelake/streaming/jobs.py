@@ -22,13 +22,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridelake.functions.columns import in_vault_range, parse_rfc3339
 from ridelake.model import CDC_ENTITIES, POSITIONS_TABLE, SATELLITES, TOPIC_TABLE
-from ridelake.plans.incremental import SatelliteLoader
+from ridelake.plans.incremental import MOST_FOLDERS, SatelliteLoader
 from ridelake.session import ensure_utc
 from ridelake.sources import messages as msg
-from ridelake.sources.store import Warehouse
+from ridelake.sources.store import Ledger, Warehouse
 from ridelake.sources.tables import conform_changes, read_table
 
 log = logging.getLogger(__name__)
@@ -123,7 +124,7 @@ def load_rides(ride_changes: DataFrame, wh: Warehouse, name: str) -> DataFrame:
     loader = SatelliteLoader(wh, SATELLITES["s_rides"], f"{name}/vault")
     _merge(ride_changes, wh, name,
            lambda batch, batch_id: loader.merge(conform_changes(batch, CDC_ENTITIES["rides"])))
-    return loader.current()
+    return loader.current(conform_changes(wh.spark.createDataFrame([], ride_changes.schema), CDC_ENTITIES["rides"]).schema)
 
 
 def stream_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,19 +169,19 @@ def count_route_events(positions: DataFrame, wh: Warehouse, name: str, buckets:
     """Distinct GPS events and mean speed per reported route number in
     five-minute event-time windows.
 
-    State: the first delivery (smallest offset) of every event id, kept in a
-    table partitioned by a hash bucket of the id. Each micro-batch turns events
-    whose first delivery changed into changes of the window counts (minus the
-    old row, plus the new one), stores these under its batch id, and then
-    rewrites the buckets it touches. A batch that is replayed after a crash
-    finds its changes stored and doesn't count them again; the counts are the
-    sum of all changes. Late rows still count; nothing is dropped.
+    State: the first delivery (smallest offset) of every event id, divided by a
+    hash bucket of the id, and changes of the window counts. Each micro-batch
+    turns events whose first delivery changed into such changes (minus the old
+    row, plus the new one) and rewrites the buckets it touches. Both are
+    committed together with the batch id, so that a batch that is cut off
+    leaves nothing and one that is replayed isn't counted again. Late rows
+    still count; nothing is dropped.
     """
     rows = _timed(positions).where(F.col("event_id").isNotNull() & F.col("route_number").isNotNull()
                                    & in_vault_range("event_time")).select(
         "event_id", "msg_offset", "route_number",
         F.window("event_time", "5 minutes").start.alias("window_start"), "speed_kmh")
-    seen, changes = f"{name}/first_delivery", f"{name}/window_changes"
+    ledger = Ledger(wh, f"{name}/windows")
     first = F.struct("msg_offset", "route_number", "window_start", "speed_kmh")
     window = ["window_start", "route_number"]
 
@@ -194,29 +195,36 @@ def count_route_events(positions: DataFrame, wh: Warehouse, name: str, buckets:
     def summed(df: DataFrame) -> DataFrame:
         return df.groupBy(*window).agg(*[F.sum(c).alias(c) for c in ("events", "speed_sum", "speed_n")])
 
+    bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
+    first_schema = rows.groupBy("event_id").agg(F.min(first).alias("f")).schema
+    counts = StructType.fromDDL("window_start timestamp, route_number string, events bigint, speed_sum double, speed_n bigint")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("event_id").agg(F.min(first).alias("f")).withColumn(
-            "bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int"))
-        # At most ``buckets`` values.
-        touched = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
-        if not touched:
+        state = ledger.state()
+        if batch_id <= state.get("batch", -1):
             return
-        known = wh.read_partitioned(seen).where(F.col("bucket").isin(touched)) if wh.has_folder(seen) \
-            else firsts.limit(0)
-        if not wh.has_folder(f"{changes}/batch={batch_id}"):
-            pair = firsts.join(known.select("event_id", F.col("f").alias("old")), "event_id", "left")
-            changed = pair.where(F.col("old").isNull() | (F.col("f.msg_offset") < F.col("old.msg_offset")))
-            made = contributions("f", changed, 1).unionByName(
-                contributions("old", changed.where(F.col("old").isNotNull()), -1))
-            wh.write_partitions(changes, summed(made).withColumn("batch", F.lit(batch_id)), ["batch"])
-        state = known.unionByName(firsts).groupBy("event_id", "bucket").agg(F.min("f").alias("f"))
-        wh.write_partitions(seen, wh.replace(f"{seen}_staged", state), ["bucket"])
+        firsts = batch.groupBy("event_id").agg(F.min(first).alias("f"))
+        # At most ``buckets`` values.
+        touched = [str(r[0]) for r in firsts.select(bucket).distinct().collect()]
+        known = ledger.read(state, "first_deliveries", first_schema, touched)
+        pair = firsts.join(known.select("event_id", F.col("f").alias("old")), "event_id", "left")
+        changed = pair.where(F.col("old").isNull() | (F.col("f.msg_offset") < F.col("old.msg_offset")))
+        made = summed(contributions("f", changed, 1).unionByName(
+            contributions("old", changed.where(F.col("old").isNotNull()), -1)))
+        tables = {t: dict(state["tables"].get(t, {})) for t in ("first_deliveries", "counts")}
+        # The changes of all batches are added up once there are many of them.
+        crowded = len(tables["counts"]) >= MOST_FOLDERS
+        if crowded:
+            made, tables["counts"] = summed(made.unionByName(ledger.read(state, "counts", counts))), {}
+        written = ledger.write("counts", made.withColumn("batch", F.lit(batch_id)), ["batch"])
+        tables["counts"] |= {b: [folder] for b, folder in written.items()}
+        deliveries = known.unionByName(firsts).groupBy("event_id").agg(F.min("f").alias("f"))
+        written = ledger.write("first_deliveries", deliveries.withColumn("bucket", bucket), ["bucket"])
+        tables["first_deliveries"] |= {b: [folder] for b, folder in written.items()}
+        ledger.commit({"tables": tables, "batch": batch_id})
 
     _merge(rows, wh, name, merge)
-    if not wh.has_folder(changes):
-        return wh.spark.createDataFrame(
-            [], "window_start timestamp, route_number string, events long, avg_speed_kmh double")
-    return summed(wh.read_partitioned(changes)).where(F.col("events") > 0).select(
+    return summed(ledger.read(ledger.state(), "counts", counts)).where(F.col("events") > 0).select(
         *window, "events", (F.col("speed_sum") / F.when(F.col("speed_n") > 0, F.col("speed_n"))).alias("avg_speed_kmh"))
 
 

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.plans import incremental
 from ridelake.sources import messages
-from ridelake.sources.store import Warehouse
+from ridelake.sources.store import Ledger, Warehouse
 from ridelake.sources.topics import stream_topic
 from ridelake.streaming import jobs
 
@@ -29,30 +30,47 @@ def test_a_second_run_lands_only_new_messages(spark, data_dir, tmp_path):
     assert run() == decoded(log)
 
 
-def test_window_counts_survive_a_crash_between_two_writes(spark, data_dir, tmp_path):
-    source = f"{data_dir}/sf0.001"
-    events = spark.read.parquet(f"{source}/vehicle_positions.parquet")
-    folder = str(tmp_path / "log")
-    events.repartitionByRange(3, "msg_offset").write.parquet(folder)
+class Stopping(Ledger):
+    """Fails at one of its writes or commits, as if the job were stopped there; made up for the tests."""
+
+    left = 0
+
+    def _step(self):
+        Stopping.left -= 1
+        if Stopping.left == 0:
+            raise OSError("made-up failure")
 
-    class Crashing(Warehouse):
-        """Fails at its second write of first deliveries, after the counts were stored."""
+    def write(self, table, df, partition_by):
+        self._step()
+        made = super().write(table, df, partition_by)
+        return made
 
-        writes = 0
+    def commit(self, state):
+        self._step()
+        super().commit(state)
 
-        def write_partitions(self, name, df, partition_by, replace_all=False):
-            if name.endswith("first_delivery"):
-                self.writes += 1
-                if self.writes == 2:
-                    raise OSError("made-up failure")
-            super().write_partitions(name, df, partition_by, replace_all)
 
-    def run(kind):
+@pytest.mark.parametrize("job,module,table,order", [
+    (jobs.count_route_events, jobs, "vehicle_positions", "msg_offset"),
+    (jobs.load_rides, incremental, "ride_changes", "msg_offset"),
+])
+def test_jobs_stopped_at_any_write_go_on(spark, data_dir, tmp_path, monkeypatch, job, module, table, order):
+    events = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+    folder = str(tmp_path / "log")
+    events.repartitionByRange(2, order).write.parquet(folder)
+
+    def run(place):
         stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(folder)
-        return jobs.count_route_events(stream, kind(spark, "city", str(tmp_path / "warehouse")), "windows", buckets=4)
+        return job(stream, Warehouse(spark, "city", str(tmp_path / place)), "job")
 
-    with pytest.raises(Exception, match="made-up failure"):
-        run(Crashing)
-    key = lambda r: (r.window_start, r.route_number, r.events)
-    whole = jobs.stream_route_events_5min(spark, source)
-    assert sorted(map(key, run(Warehouse).collect())) == sorted(map(key, whole.collect()))
+    rows = lambda df: sorted(map(str, df.drop("avg_speed_kmh").collect()))
+    whole = rows(run("whole"))
+    assert whole
+    monkeypatch.setattr(module, "Ledger", Stopping)
+    # Stops at each write and commit of the first batch, then of the second.
+    for step in (1, 2, 3, 4, 2, 3):
+        Stopping.left = step
+        with pytest.raises(Exception, match="made-up failure"):
+            run("stopped")
+    Stopping.left = 0
+    assert rows(run("stopped")) == whole
