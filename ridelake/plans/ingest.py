@@ -150,6 +150,11 @@ class TopicLake:
         """Landed rows of an entity with ``day`` (a filter on it prunes folders), of all runs or the given ones."""
         return self._table(entity, "rows", runs).drop("reason", "raw_value", "rejected")
 
+    def counts(self, runs: list[str] | None = None) -> dict[str, int]:
+        """The number of landed rows of each entity."""
+        rows = reduce(DataFrame.unionByName, [self.rows(e, runs).select(F.lit(e).alias("entity")) for e in ENTITIES])
+        return dict.fromkeys(ENTITIES, 0) | {r["entity"]: r["count"] for r in rows.groupBy("entity").count().collect()}
+
     def rejects(self, runs: list[str] | None = None) -> DataFrame:
         """Messages that couldn't be decoded, with the first check that failed."""
         return reduce(DataFrame.unionByName, [
