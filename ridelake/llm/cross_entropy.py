@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from ridelake.llm.scratch import Scratch
 
 #: Bytes of text whose words are counted, and later scored, at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Blocks for each range of keys.
+BLOCKS_A_RANGE = 8
 #: Imaginary uses after each word, spread as its successors are overall.
 PRIOR_USES = 20.0
 SCORES = "n_words bigint, target_loss double, background_loss double, difference double"
@@ -121,7 +123,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, keep: Sequence[
     learned = learned[0] if background is None else learned[0].unionByName(learned[1])
     learned = learned.filter("__key IS NOT NULL").withColumn("__block", F.pmod(F.xxhash64("__key"), F.lit(blocks)))
     counted = docs.select(F.col(key).alias("__key"), column.alias("__text"), block()).groupBy("__block").cogroup(learned.groupBy("__block")) \
-        .applyInArrow(_count_block(blocks // 2 + 1, background is None), "block bigint, range bigint, keys binary, target binary, background binary")
+        .applyInArrow(_count_block(blocks // BLOCKS_A_RANGE + 1, background is None), "block bigint, range bigint, keys binary, target binary, background binary")
     totals = Scratch(docs.sparkSession).store(counted.groupBy("range").applyInArrow(
         _add_up, "block bigint, range bigint, target binary, target_words bigint, background binary, background_words bigint, words bigint"))
     words, *sizes = (n or 0 for n in totals.agg(F.sum("words"), F.sum("target_words"), F.sum("background_words")).first())
