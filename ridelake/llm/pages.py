@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from ridelake.llm.scratch import Scratch
 from ridelake.llm.texts import map_texts
 
-#: A part of a page is a template if this many different articles of its host stand beside it.
+#: A part of a page is a template if this many different articles of its host stand beside it, and this share of them.
 LEAST_ARTICLES = 5
+LEAST_SHARE = 0.05
+#: Words of a run whose hash tells articles apart. Near copies mostly have the same least hash.
+RUN = 8
 #: Elements that never hold an article's text.
 NEVER = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "button", "select",
          "textarea", "svg", "iframe", "object", "dialog", "menu", "canvas", "audio", "video"}
@@ -28,6 +31,8 @@ MAIN = {"article", "main"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main",
           "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+#: Headings are text even if they are named like a menu, and so are words inside a line.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Parts that can be a template: elements which hold blocks.
 BOXES = {"aside", "div", "dl", "footer", "form", "header", "nav", "ol", "section", "table", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -41,27 +46,26 @@ WORD = re.compile(r"[a-z]+")
 @dataclass
 class _Element:
     tag: str
-    inside: tuple[int, ...]  # numbers of the boxes around it, itself included
     removed: bool
     main: bool
     level: int = 0  # 2 inside an article, 1 inside the main part
-    marks: tuple[int, ...] = ()  # numbers of the marked parts around it, itself included
+    mark: int = -1  # number of the innermost marked part, itself included
     box: int | None = None
     digest: xxhash.xxh64 = field(default_factory=xxhash.xxh64)
 
 
 class PageParser(HTMLParser):
-    """Blocks of a page in order, each with the boxes around it, and a hash of
-    the whole subtree of each box."""
+    """Blocks of a page in order, and its boxes: the hash of the whole subtree of
+    each, and the blocks it holds, which stand in a row."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", (), False, False)]
-        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []  # text, boxes, inside the article
-        self.hashes: list[int] = []
-        self._found: list[tuple[list[tuple[str, _Element]], tuple[int, ...], bool]] = []  # blocks with all marked parts
+        self.open = [_Element("", False, False)]
+        self.blocks: list[str] = []
+        self.boxes: list[list[int]] = []  # hash, first block, block after the last
+        self._found: list[tuple[list[tuple[str, _Element]], bool]] = []  # blocks with all marked parts, and whether in the main part
         self._text: list[tuple[str, _Element]] = []
-        self._marked = 0
+        self._marked: list[int] = []  # for each marked part the one around it
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -80,14 +84,15 @@ class PageParser(HTMLParser):
         removed = parent.removed or tag in NEVER \
             or tag == "article" and bool(names & {"comment", "comments"}) or tag == "header" and not parent.main
         level = max(parent.level, {"article": 2, "main": 1}.get(tag, 0))
-        element = _Element(tag, parent.inside, removed, parent.main or tag in MAIN, level, parent.marks)
-        if tag == "form" or tag not in ("html", "body", *MAIN) and names & MARKS:
-            element.marks += (self._marked,)
-            self._marked += 1
+        element = _Element(tag, removed, parent.main or tag in MAIN, level, parent.mark)
+        # The header of an article is its title.
+        marks = MARKS - {"header"} if parent.main else MARKS
+        if tag == "form" or tag in BLOCKS - HEADINGS - {"html", "body", *MAIN} and names & marks:
+            element.mark = len(self._marked)
+            self._marked.append(parent.mark)
         if tag in BOXES:
-            element.box = len(self.hashes)
-            element.inside += (element.box,)
-            self.hashes.append(0)
+            element.box = len(self.boxes)
+            self.boxes.append([0, len(self._found), len(self._found)])
         element.digest.update(f"<{tag} {sorted(names)}>")
         self.open.append(element)
 
@@ -105,29 +110,45 @@ class PageParser(HTMLParser):
         if not self.open[-1].removed:
             self._text.append((data, self.open[-1]))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take sections of unknown kinds as comments."""
+        known = self.rawdata.startswith("<![CDATA[", i)
+        return super().parse_marked_section(i, report) if known else self.parse_bogus_comment(i)
+
     def close(self) -> None:
         super().close()
         self._end_block()
         while len(self.open) > 1:
             self._pop()
-        self._leave_out_marked()
+        self._finish()
 
-    def _leave_out_marked(self) -> None:
+    def _finish(self) -> None:
         """Fill ``blocks``. A marked part goes unless it holds most of the text
         of the articles, or else of the main part, or else of the page: then
-        it is what stands around the text."""
-        every = [(len(text.strip()), e) for pieces, _, _ in self._found for text, e in pieces]
+        it is what stands around the text. If the main part has text, only its blocks count."""
+        every = [(len(text.strip()), e) for pieces, _ in self._found for text, e in pieces]
         level = max((e.level for n, e in every if n), default=0)
-        total, held = 0, [0] * self._marked
+        total, held = 0, [0] * len(self._marked)
         for n, element in every:
             if element.level >= level:
                 total += n
-                for m in element.marks:
-                    held[m] += n
-        around = {m for m, n in enumerate(held) if 2 * n > total}
-        for pieces, inside, main in self._found:
-            if text := " ".join("".join(t for t, e in pieces if not e.marks or around.issuperset(e.marks)).split()):
-                self.blocks.append((text, inside, main))
+                if element.mark >= 0:
+                    held[element.mark] += n
+        for m in reversed(range(len(held))):  # a part comes after the one around it
+            if self._marked[m] >= 0:
+                held[self._marked[m]] += held[m]
+        kept = [True]  # of each marked part, whether it and all around it stay; the last is that of text without any
+        for m, around in enumerate(self._marked):
+            kept.insert(m, 2 * held[m] > total and kept[around])
+        texts = [" ".join("".join(t for t, e in pieces if kept[e.mark]).split()) for pieces, _ in self._found]
+        inside = any(text and main for text, (_, main) in zip(texts, self._found))
+        places = [0]
+        for text, (_, main) in zip(texts, self._found):
+            if text and (main or not inside):
+                self.blocks.append(text)
+            places.append(len(self.blocks))
+        for box in self.boxes:
+            box[1:] = places[box[1]], places[box[2]]
 
     def _end(self, wanted, scoped: set[str]) -> None:
         """Close the innermost wanted element with all inside it. ``scoped``:
@@ -141,29 +162,33 @@ class PageParser(HTMLParser):
                 return
 
     def _pop(self) -> None:
+        if self.open[-1].box is not None:
+            self._end_block()
         element = self.open.pop()
         digest = element.digest.intdigest()
         self.open[-1].digest.update(digest.to_bytes(8, "big"))
         if element.box is not None:
-            self.hashes[element.box] = digest - (1 << 64) if digest >> 63 else digest
+            box = self.boxes[element.box]
+            box[0], box[2] = digest - (1 << 64) if digest >> 63 else digest, len(self._found)
 
     def _end_block(self) -> None:
         if self._text:
-            self._found.append((self._text, self.open[-1].inside, self.open[-1].main))
+            self._found.append((self._text, self.open[-1].main))
         self._text = []
 
 
-def read_page(html: str | None) -> tuple[list[tuple[str, list[int]]], list[int], int]:
-    """(blocks with the hashes of their boxes, hashes of all boxes, hash of the
-    text) of a page.
-
-    If the page has an article, only its blocks count."""
+def read_page(html: str | None) -> tuple[list[str], list[list[int]]]:
+    """(blocks, boxes) of a page, as PageParser has them."""
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
-    blocks = [b for b in parser.blocks if b[2]] or parser.blocks
-    text = xxhash.xxh64_intdigest("\n\n".join(b[0] for b in blocks)) >> 1
-    return [(t, [parser.hashes[i] for i in boxes]) for t, boxes, _ in blocks], [*{*parser.hashes}], text
+    return parser.blocks, parser.boxes
+
+
+def sketch(blocks: list[str]) -> int:
+    """A number that near copies of an article mostly share: the least hash of its runs of words."""
+    words = " ".join(blocks).split()
+    return min(xxhash.xxh64_intdigest(" ".join(words[i:i + RUN])) for i in range(max(1, len(words) - RUN + 1))) >> 1
 
 
 def main_text(pages: DataFrame, least_articles: int = LEAST_ARTICLES) -> DataFrame:
@@ -171,13 +196,13 @@ def main_text(pages: DataFrame, least_articles: int = LEAST_ARTICLES) -> DataFra
     html): the article's blocks in page order, with an empty line between.
 
     Menus, footers, forms and the like go by their element or name, but not a
-    form or a part of such a name that holds most of the text. What else
+    form or a part of such a name that holds most of the text, nor headings and words inside a line. What else
     belongs to the site shows by recurrence: each box of a page is hashed with
     all that it holds, and boxes found beside many different articles of the
-    host are removed with their blocks. Copies of one article count as one, so
+    host, and a good share of them, are removed with their blocks. Near copies of one article mostly count as one, so
     that an article isn't taken for a template. ``n_templates`` is the number
     of such boxes. NULL html, and pages without text, give an empty text;
-    repeated rows stay, other columns are left out.
+    repeated rows stay, other columns are left out; no pages give no rows.
     """
     scratch = Scratch(pages.sparkSession)
     key = F.xxhash64("page_id", "url")
@@ -185,21 +210,24 @@ def main_text(pages: DataFrame, least_articles: int = LEAST_ARTICLES) -> DataFra
 
     def boxes(texts):
         found = [read_page(t) for t in texts]
-        return [f[1] for f in found], [f[2] for f in found]
+        return [[*{b[0] for b in f[1]}] for f in found], [sketch(f[0]) for f in found]
 
     def blocks(texts):
-        return [[[{"text": t, "boxes": b} for t, b in read_page(x)[0]] for x in texts]]
+        found = [read_page(t) for t in texts]
+        return [f[0] for f in found], [[dict(zip(("box", "first", "after"), b)) for b in f[1] if b[1] < b[2]] for f in found]
 
     host = F.lower(F.coalesce(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    seen = map_texts(rows.withColumn("host", host), boxes, "boxes array<bigint>, article bigint", keep=["key", "host"], text="html") \
-        .select("key", "host", "article", F.explode("boxes").alias("box"))
+    seen = map_texts(rows.withColumn("host", host), boxes, "boxes array<bigint>, article bigint", keep=["key", "host"], text="html")
     seen = scratch.store(seen)
-    templates = scratch.store(seen.select("host", "box", "article").distinct().groupBy("host", "box")
-                              .agg(F.count(F.lit(1)).alias("articles")).filter(F.col("articles") >= least_articles).select("host", "box"))
-    removed = scratch.store(seen.join(templates, ["host", "box"]).groupBy("key").agg(F.collect_set("box").alias("removed")))
-    parsed = map_texts(rows, blocks, "blocks array<struct<text:string,boxes:array<bigint>>>", keep=["page_id", "url", "key"], text="html")
+    of_host = seen.select("host", "article").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all"))
+    found = seen.select("key", "host", "article", F.explode("boxes").alias("box"))
+    templates = scratch.store(found.select("host", "box", "article").distinct().groupBy("host", "box")
+                              .agg(F.count(F.lit(1)).alias("articles")).filter(F.col("articles") >= least_articles)
+                              .join(of_host, "host").filter(F.col("articles") >= LEAST_SHARE * F.col("all")).select("host", "box"))
+    removed = scratch.store(found.join(templates, ["host", "box"]).groupBy("key").agg(F.collect_set("box").alias("removed")))
+    parsed = map_texts(rows, blocks, "blocks array<string>, boxes array<struct<box:bigint,first:int,after:int>>", keep=["page_id", "url", "key"], text="html")
     none = F.array().cast("array<bigint>")
-    joined = parsed.join(removed, "key", "left").withColumn("removed", F.coalesce("removed", none))
-    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b.boxes, F.col("removed")))
-    return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b.text), "\n\n").alias("text"),
-                         F.size("removed").alias("n_templates"))
+    joined = parsed.join(removed, "key", "left").withColumn("removed", F.coalesce("removed", none)) \
+        .withColumn("gone", F.filter("boxes", lambda b: F.array_contains("removed", b.box)))
+    kept = F.filter("blocks", lambda _, i: ~F.exists("gone", lambda b: (b.first <= i) & (i < b.after)))
+    return joined.select("page_id", "url", F.array_join(kept, "\n\n").alias("text"), F.size("removed").alias("n_templates"))

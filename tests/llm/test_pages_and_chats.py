@@ -37,13 +37,31 @@ def test_names_of_wrappers_remove_no_text():
     story = "<article><h1>Title</h1><p>The whole story</p></article>"
     beside = '<div class="sidebar"><p>Most read of all the stories of this week</p></div>'
     related = '<div class="related"><article><p>Other</p></article></div>'
-    texts = lambda body: [t for t, _ in pages.read_page(page(body))[0]]
+    texts = lambda body: pages.read_page(page(body))[0]
     for start, end in (('<div class="has-sidebar">', "</div>"), ('<div id="search-results"><div class="no-sidebar">', "</div></div>"), ("<form>", "</form>")):
         assert texts(f"{start}{story}{beside}{related}{end}") == ["Title", "The whole story"]
         assert texts(f'{start}<p>A story without an article around it</p><div class="share">Share</div>{end}') == ["A story without an article around it"]
     assert texts(f'<main>{story}<div class="comments"><p>{"I disagree. " * 9}</p></div></main>') == ["Title", "The whole story"]
 
 
+def test_titles_headings_and_links_stay():
+    body = ('<article><header class="entry-header"><h1>Title</h1></header><h2 id="social-life">Social life</h2>'
+            '<p>See <a class="related-link">this</a> too.</p><![foo[ x ]]><div class="share">Share</div><p>The end of the story.</p></article>')
+    assert pages.read_page(page(body))[0] == ["Title", "Social life", "See this too.", "The end of the story."]
+
+
+def test_templates_are_found_by_recurrence_alone(spark):
+    """Without any name to go by: boxes on many pages go, a story printed on several pages with another date stays."""
+    r = random.Random(3)
+    story = lambda: " ".join(r.choice("river stone bridge night train signal copper winter".split()) + str(r.randrange(99)) for _ in range(60))
+    promo, copied = "<div><p>Our shop has it all</p></div>", story()
+    own = [story() for _ in range(12)]
+    rows = [(i, f"http://a.example/{i}", page(f"<div><p>{t}</p></div>{promo}")) for i, t in enumerate(own)]
+    rows += [(100 + i, f"http://b.example/{i}", page(f"<div><p>{copied}</p></div><p>Updated {i + 1} May</p>")) for i in range(8)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == dict(enumerate(own)) | {100 + i: f"{copied}\n\nUpdated {i + 1} May" for i in range(8)}
+
+
 def test_only_maximal_conversations_stay(spark):
     r = random.Random(1)
     logs = []
