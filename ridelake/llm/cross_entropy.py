@@ -19,7 +19,7 @@ from ridelake.llm.scratch import Scratch
 #: Bytes of text whose words are counted, and later scored, at once.
 BLOCK_BYTES = 4 << 20
 #: Blocks for each range of keys.
-BLOCKS_A_RANGE = 8
+BLOCKS_A_RANGE = 2
 #: Imaginary uses after each word, spread as its successors are overall.
 PRIOR_USES = 20.0
 SCORES = "n_words bigint, target_loss double, background_loss double, difference double"
