@@ -179,6 +179,42 @@ def test_words_that_name_a_person_are_hidden(spark):
     assert "[EMAIL]" in hidden[1] and "made.up" not in hidden[1]
 
 
+def test_two_independent_sightings_name_a_person(spark):
+    """Near copies, an address on most pages and common words give nobody away."""
+    prose = made_up(60, 12, 90)
+    seen = [f"{prose[0]} Ask Orlanda Quist, she reads oq@made.up daily. {prose[1]}", f"{prose[2]} Write to oq@made.up and Quist will answer. {prose[3]}"]
+    copy = f"{prose[4]} Only Tervald has tv@made.up here {prose[5]}"
+    footer = [f"{p} rare{chr(97 + i // 2)} {WORDS[i % 9]} help@made.up" for i, p in enumerate(prose[6:46])]
+    texts = [*seen, copy, copy + " indeed", *footer, "Quist and Orlanda met Tervald by the river", *prose[46:]]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id bigint, text string, spans string, digest string")
+    assert {r.term for r in disclosure.disclosing_terms(docs, Scratch(spark)).collect()} >= {"quist"}
+    found = disclosure.find_private(docs, ["doc_id", "text", "spans", "digest"])
+    assert found.columns == ["doc_id", "text", "digest", "base", "spans"]
+    hidden = {r.doc_id: r.t for r in found.select("doc_id", disclosure.replace_spans(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert hidden[44] == "[TERM] and Orlanda met Tervald by the river"
+    assert hidden[2] == copy.replace("tv@made.up", "[EMAIL]")
+    assert all(hidden[4 + i] == t.replace("help@made.up", "[EMAIL]") for i, t in enumerate(footer))
+    assert disclosure.find_private(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_replaced_spans_equal_plain_slices(spark):
+    r = random.Random(8)
+    rows = []
+    for i in range(60):
+        text = "".join(r.choice("aé😀 \n") for _ in range(r.choice([0, 9, 1024, 2048, 5000])))
+        starts = sorted(r.randrange(len(text)) for _ in range(r.choice([0, 3, 300]))) if text else []
+        rows.append((i, text, sorted((a, r.randrange(5), min(len(text), a + r.choice([1, 5, 1500])), "") for a in starts)))
+    docs = spark.createDataFrame(rows, "id int, text string, spans array<struct<start:int,kind:int,end:int,match:string>>")
+    for row in docs.select("id", disclosure.replace_spans(F.col("text"), F.col("spans")).alias("t")).collect():
+        _, text, spans = rows[row.id]
+        out, at = "", 0
+        for start, kind, end, _ in spans:
+            if start >= at:
+                out += text[at:start] + f"[{disclosure.KINDS[kind].upper()}]"
+            at = max(at, end)
+        assert row.t == out + text[at:]
+
+
 def test_shuffle_sizes_and_slots(spark, tmp_path):
     table(spark, [*ODD, *made_up(995)]).repartition(7).write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
