@@ -59,9 +59,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
     by how often the documents use them. The word's place gives where the
     window would begin, which must leave room for it on both sides; the
     window's words are compared there. Documents are joined by a hash of
-    their text, so that copies are searched once.
+    their text, so that copies are searched once, and only texts that may hold
+    a window are moved for that.
+
+    Each row gives one, repeated rows too, and an empty table an empty one. NULL
+    and empty texts have no words. A kept column with the name of a new one is
+    left out.
     """
     scratch = Scratch(docs.sparkSession)
+    keep = [c for c in dict.fromkeys(keep) if c not in ("n_words", "n_hit", "items")]
     windows = scratch.store(_windows(benchmark, item, window).withColumn("window", F.xxhash64("words")))
     used = docs.select(F.explode(loose_words(F.col(text))).alias("word"))
     terms = scratch.store(windows.select(F.explode(F.transform("words", _lower)).alias("word")).distinct())
@@ -82,7 +88,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
         .groupBy("digest").agg(F.collect_list(F.struct("begin", "window", "words")).alias("candidates")))
 
     owners = windows.groupBy("window").agg(F.collect_set(F.col("item").cast("string")).alias("items"))
-    searched = docs.select(digest.alias("digest"), exact_words(F.col(text)).alias("all")).join(candidates, "digest")
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text")).join(candidates.select("digest"), "digest", "left_semi") \
+        .groupBy("digest").agg(F.first("text").alias("text"))
+    searched = texts.join(candidates, "digest").select("digest", "candidates", exact_words(F.col("text")).alias("all"))
     found = searched.select("digest", F.filter("candidates", lambda c: F.slice(F.col("all"), c.begin + 1, F.size(c.words)) == c.words).alias("found")) \
         .filter(F.size("found") > 0).select("digest", F.explode("found").alias("f")) \
         .select("digest", "f.window", "f.begin", (F.col("f.begin") + F.size("f.words")).alias("end")).distinct()
@@ -91,9 +99,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
         .agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"),
              F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         .select("digest", "items", _covered(F.col("spans")).alias("n_hit")))
-    measured = docs.select(*[F.col(c) for c in keep], digest.alias("__digest"), F.size(loose_words(F.col(text))).cast("bigint").alias("n_words"))
+    measured = docs.select(*[F.col(f"`{c}`") for c in keep], digest.alias("__digest"), F.size(loose_words(F.col(text))).cast("bigint").alias("n_words"))
     return measured.join(hits.withColumnRenamed("digest", "__digest"), "__digest", "left") \
-        .select(*keep, "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+        .select(*[F.col(f"`{c}`") for c in keep], "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 

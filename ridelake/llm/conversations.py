@@ -69,5 +69,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(messages: Column) -> Column:
-    """Chat text: each turn between markers that name its role."""
-    return F.array_join(F.transform(messages, lambda m: F.concat(F.lit("<|"), m.role, F.lit("|>\n"), m.text, F.lit("\n<|end|>\n"))), "")
+    """Chat text: each turn between markers that name its role. A backslash is
+    added to each ``<|`` and ``|>`` of roles and texts, also where some stand
+    there already, so that none reads as a marker and all can be taken back."""
+    plain = lambda value: F.regexp_replace(F.regexp_replace(value, r"<(\\*)\|", r"<$1\\|"), r"\|(\\*)>", r"|$1\\>")
+    return F.array_join(F.transform(messages, lambda m: F.concat(
+        F.lit("<|"), plain(m.role), F.lit("|>\n"), plain(m.text), F.lit("\n<|end|>\n"))), "")
