@@ -4,9 +4,9 @@
   every change stored so far (not from the satellite, so late changes amend
   history), untouched keys are kept as stored. An empty or repeated batch
   changes nothing.
-* The route mart is refreshed by hour: only hours whose facts a late batch
-  can change are recomputed and replaced; hours left without facts are
-  removed.
+* The route mart is refreshed by hour: a late batch's rides are built anew,
+  and only the hours they can change are summed up again; hours left without
+  facts are removed.
 * Publishing refreshes every configured mart and replaces its served table.
 """
 
@@ -153,70 +153,73 @@ def vault_batch_replay(spark: SparkSession, source_dir: str, batches: int = 7) -
 # ----------------------------------------------------------------------------
 # Route mart refresh by hour
 
+# Partition column holding the hour of a ride's start.
 HOUR_KEY = "hour_key"
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _hour_key(c: str = "hour_ts") -> F.Column:
-    return F.date_format(F.col(c), "yyyyMMddHH")
+class RouteMart:
+    """The route mart with the ride totals it sums up, both kept by hour.
 
+    ``refresh`` follows changes from rides to hours: it builds the vault rows of
+    the rides that a batch touches, and no others, puts their totals in place of
+    those stored, and sums up again the hours in which such a ride starts or ever
+    started. Other hours aren't read. Totals and mart change in one commit, so a
+    refresh that is cut off changes nothing, and a repeated one nothing more.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, wh: Warehouse, name: str):
+        self.spark, self.source_dir, self.wh, self.name = spark, source_dir, wh, name
+        self.ledger = Ledger(wh, f"{name}/hours")
+        self.routes = load_vault(spark, source_dir, ["s_routes"], wh, prefix=f"{name}/routes")
 
-def _route_mart(spark: SparkSession, source_dir: str, wh: Warehouse, prefix: str,
-                inputs: VaultInputs) -> tuple[dict[str, DataFrame], DataFrame]:
-    vault = load_vault(spark, source_dir, marts.RIDE_VAULT, wh, inputs, prefix)
-    return vault, marts.ride_totals_frame(vault)
+    @staticmethod
+    def _hour(start: str) -> F.Column:
+        """Rides without a start time have no hour and make up an hour of their own."""
+        return F.coalesce(F.date_format(start, "yyyyMMddHH"), F.lit("none"))
+
+    def refresh(self, rides: DataFrame, payments: DataFrame, is_new: F.Column) -> DataFrame:
+        """Takes in the changes that are new. ``rides`` and ``payments`` hold all
+        changes so far; returns the whole mart."""
+        state = self.ledger.state()
+        # A late row moves the ride it is about, and every ride that any row of a
+        # late-changed payment names (old and new ride alike).
+        late_payments = payments.where(is_new).select("payment_id").distinct()
+        named = payments.join(late_payments, "payment_id", "left_semi").select("ride_id")
+        touched = self.wh.replace(f"{self.name}/touched", rides.where(is_new).select("ride_id").unionByName(named)
+                                  .where(F.col("ride_id").isNotNull()).distinct())
+        rides = rides.join(touched, "ride_id", "left_semi")
+        theirs = payments.join(touched, "ride_id", "left_semi").select("payment_id").distinct()
+        inputs = VaultInputs(self.spark, self.source_dir, {
+            "rides": rides, "payments": payments.join(theirs, "payment_id", "left_semi")})
+        vault = load_vault(self.spark, self.source_dir, [t for t in marts.RIDE_VAULT if t != "s_routes"],
+                           self.wh, inputs, f"{self.name}/vault")
+        totals = marts.ride_totals_frame(vault).join(touched, "ride_id", "left_semi")
+        hours = [r[0] for r in rides.select(self._hour("start_time")).distinct().collect()]
+
+        tables = {t: {h: f for h, f in state["tables"].get(t, {}).items() if h not in hours} for t in ("totals", "mart")}
+        kept = self.ledger.read(state, "totals", totals.schema, hours).join(touched, "ride_id", "left_anti")
+        written = self.ledger.write("totals", kept.unionByName(totals).withColumn(HOUR_KEY, self._hour("start_time")), [HOUR_KEY])
+        tables["totals"] |= {h: [folder] for h, folder in written.items()}
+        summed = marts.route_hourly_from_totals(
+            self.ledger.read({"tables": tables}, "totals", totals.schema, hours), self.routes).select(*marts.ROUTE_HOURLY_COLUMNS)
+        written = self.ledger.write("mart", summed.withColumn(HOUR_KEY, self._hour("hour_ts")), [HOUR_KEY])
+        tables["mart"] |= {h: [folder] for h, folder in written.items()}
+        state = {"tables": tables}
+        self.ledger.commit(state)
+        return self.ledger.read(state, "mart", summed.schema)
 
 
 def mart_incremental_refresh(spark: SparkSession, source_dir: str,
                              split_offset: float | None = None) -> DataFrame:
     """Route mart stored after a first batch of ride and payment changes,
-    then refreshed hour by hour with the rest; equals a full recomputation."""
+    then refreshed with the rest; equals a full recomputation."""
     ensure_utc(spark)
-    wh = Warehouse.for_source(spark, source_dir)
-    run = f"refresh/{uuid.uuid4().hex[:12]}"
-    rides, pays = changes(spark, source_dir, "rides"), changes(spark, source_dir, "payments")
+    rides, payments = changes(spark, source_dir, "rides"), changes(spark, source_dir, "payments")
     split = _median_offset(rides) if split_offset is None else split_offset
-    early = F.col("msg_offset") < F.lit(split)
-
-    first = VaultInputs(spark, source_dir, {"rides": rides.where(early),
-                                            "payments": pays.where(early)})
-    vault1, facts1 = _route_mart(spark, source_dir, wh, f"{run}/vault1", first)
-    mart1 = marts.route_hourly_frame(vault1).select(*marts.ROUTE_HOURLY_COLUMNS)
-    table = f"{run}/mart_route_hourly"
-    wh.write_partitions(table, mart1.withColumn(HOUR_KEY, _hour_key()), [HOUR_KEY],
-                        replace_all=True)
-
-    full = VaultInputs(spark, source_dir, {"rides": rides, "payments": pays})
-    vault2, facts2 = _route_mart(spark, source_dir, wh, f"{run}/vault2", full)
-
-    # Rides a late row can move: rides changed late, and every ride any row of
-    # a late-changed payment names (old and new ride alike).
-    late_pays = pays.where(~early).select("payment_id").distinct()
-    named = pays.join(late_pays, "payment_id", "left_semi").select("ride_id")
-    touched = rides.where(~early).select("ride_id").unionByName(named).where(
-        F.col("ride_id").isNotNull()).distinct()
-    hours = (
-        facts1.unionByName(facts2).where(F.col("route_id").isNotNull())
-        .join(touched, "ride_id", "left_semi")
-        .select(F.date_format(F.date_trunc("hour", "start_time"), "yyyyMMddHH").alias(HOUR_KEY))
-        .distinct()
-    )
-    refreshed_facts = facts2.withColumn(
-        HOUR_KEY, F.date_format(F.date_trunc("hour", "start_time"), "yyyyMMddHH")
-    )
-    # Rides without a start time have no hour and make up an hour of their own.
-    in_hours = refreshed_facts[HOUR_KEY].eqNullSafe(hours[HOUR_KEY])
-    refreshed_facts = refreshed_facts.join(hours, in_hours, "left_semi").drop(HOUR_KEY)
-    refreshed = marts.route_hourly_from_totals(refreshed_facts, vault2).select(
-        *marts.ROUTE_HOURLY_COLUMNS)
-    refreshed = refreshed.withColumn(HOUR_KEY, _hour_key())
-    wh.write_partitions(table, refreshed, [HOUR_KEY])
-
-    written = {r[HOUR_KEY] for r in refreshed.select(HOUR_KEY).distinct().collect()}
-    gone = [h for h in (r[HOUR_KEY] for r in hours.collect()) if h not in written]
-    wh.remove_partitions(table, [f"{HOUR_KEY}={h if h is not None else _EMPTY_PARTITION}"
-                                 for h in gone])
-    return wh.read_partitioned(table).select(*marts.ROUTE_HOURLY_COLUMNS)
+    mart = RouteMart(spark, source_dir, Warehouse.for_source(spark, source_dir), f"refresh/{uuid.uuid4().hex[:12]}")
+    early = F.coalesce(F.col("msg_offset") < F.lit(split), F.lit(False))
+    mart.refresh(rides.where(early), payments.where(early), F.lit(True))
+    return mart.refresh(rides, payments, ~early)
 
 
 # ----------------------------------------------------------------------------
@@ -252,7 +255,7 @@ def mart_publish(spark: SparkSession, source_dir: str,
     reports = []
     for name, mart in config.items():
         rows = (spark.sql(mart.sql, **{t: vault[t] for t in mart.inputs})
-                if mart.sql else marts.compute_mart(name, vault, read_table(spark, source_dir, POSITIONS_TABLE)))
+                if mart.sql else marts.compute_mart(name, vault, lambda: read_table(spark, source_dir, POSITIONS_TABLE)))
         served = wh.replace(f"served/{name}", rows)
         reports.append(served.agg(
             F.count(F.lit(1)).alias("rows"),

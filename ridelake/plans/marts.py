@@ -227,12 +227,13 @@ CITY_KPI_COLUMNS = [
 ]
 
 
-def compute_mart(name: str, vault: dict[str, DataFrame], positions: DataFrame) -> DataFrame:
-    """The mart ``name`` as a plan over stored vault tables and landed GPS rows."""
+def compute_mart(name: str, vault: dict[str, DataFrame], positions: Callable[[], DataFrame]) -> DataFrame:
+    """The mart ``name`` as a plan over stored vault tables and, for the speed
+    mart alone, the landed GPS rows that ``positions`` returns."""
     if name == "mart_route_hourly":
         return route_hourly_frame(vault).select(*ROUTE_HOURLY_COLUMNS)
     if name == "mart_route_speed_hourly":
-        return route_speed_hourly_frame(positions, vault).select(*SPEED_HOURLY_COLUMNS)
+        return route_speed_hourly_frame(positions(), vault).select(*SPEED_HOURLY_COLUMNS)
     if name == "mart_city_kpi_hourly":
         return city_kpi_hourly_frame(vault).select(*CITY_KPI_COLUMNS)
     raise KeyError(name)
@@ -243,7 +244,7 @@ def _mart_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
         ensure_utc(spark)
         wh = Warehouse.for_source(spark, source_dir)
         vault = load_vault(spark, source_dir, MART_INPUTS[name], wh)
-        return wh.replace(f"marts/{name}", compute_mart(name, vault, read_table(spark, source_dir, POSITIONS_TABLE)))
+        return wh.replace(f"marts/{name}", compute_mart(name, vault, lambda: read_table(spark, source_dir, POSITIONS_TABLE)))
 
     job.__name__ = name
     return job

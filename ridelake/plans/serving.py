@@ -109,7 +109,7 @@ def run_chain(spark: SparkSession, log: DataFrame, wh: Warehouse) -> DataFrame:
     vault = load_vault(spark, "", VAULT_TABLES, wh, inputs, "topic_vault")
     reports = []
     for name, total in TOTALS.items():
-        served = wh.replace(f"topic_served/{name}", marts.compute_mart(name, vault, inputs.landed_positions()))
+        served = wh.replace(f"topic_served/{name}", marts.compute_mart(name, vault, inputs.landed_positions))
         revenue = F.sum("revenue_sum") if "revenue_sum" in served.columns else F.lit(None)
         reports.append(served.groupBy("hour_ts").agg(
             F.count(F.lit(1)).alias("rows"), F.sum(total).cast("bigint").alias("total"), revenue.cast("decimal(20,2)").alias("revenue_sum"),

@@ -49,7 +49,7 @@ def export_marts(spark: SparkSession, source_dir: str, url: str, properties: dic
     vault = load_vault(spark, source_dir, needed, wh)
     for name, target in tables.items():
         positions = spark.read.parquet(table_path(source_dir, POSITIONS_TABLE))
-        append(marts.compute_mart(name, vault, positions), url, target, properties)
+        append(marts.compute_mart(name, vault, lambda: positions), url, target, properties)
     for name, df in vault.items():
         df.write.jdbc(url, name, mode="overwrite", properties=properties)
     return {name: read_table(spark, url, name, properties) for name in vault}

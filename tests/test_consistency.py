@@ -1,7 +1,11 @@
 """Incremental and streaming paths end equal to the batch jobs."""
 
 import compare
+from pyspark.sql import functions as F
+
 from ridelake.plans import incremental, ingest, marts, rides, vault
+from ridelake.sources.store import Warehouse
+from ridelake.sources.tables import changes
 from ridelake.streaming import jobs as streaming
 
 
@@ -25,6 +29,20 @@ def test_hourly_refresh_equals_full_mart(spark, data_dir):
          ["hour_ts", "route_id"])
 
 
+def test_a_refresh_leaves_other_hours_alone(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    ride_changes, payments = changes(spark, src, "rides"), changes(spark, src, "payments")
+    mart = incremental.RouteMart(spark, src, Warehouse(spark, "test", str(tmp_path)), "mart")
+    first = ride_changes.where("start_time is not null").agg(F.min("ride_id")).first()[0]
+    late = F.col("ride_id").eqNullSafe(F.lit(first))
+    mart.refresh(ride_changes.where(~late), payments, F.lit(True))
+    before = mart.ledger.state()["tables"]["mart"]
+    whole = mart.refresh(ride_changes, payments, late)
+    after = mart.ledger.state()["tables"]["mart"]
+    assert 0 < len([h for h in after if before.get(h) != after[h]]) < len(after) / 2
+    same(whole, marts.mart_route_hourly(spark, src), ["hour_ts", "route_id"])
+
+
 def test_streamed_satellite_equals_batch(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     same(streaming.stream_vault_load(spark, src), vault.sat_rides(spark, src),
