@@ -90,7 +90,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
     owners = windows.groupBy("window").agg(F.collect_set(F.col("item").cast("string")).alias("items"))
     texts = docs.select(digest.alias("digest"), F.col(text).alias("text")).join(candidates.select("digest"), "digest", "left_semi") \
         .groupBy("digest").agg(F.first("text").alias("text"))
-    searched = texts.join(candidates, "digest").select("digest", "candidates", exact_words(F.col("text")).alias("all"))
+    # Split below the join: above it, each candidate would split the text again.
+    searched = texts.select("digest", exact_words(F.col("text")).alias("all")).join(candidates, "digest")
     found = searched.select("digest", F.filter("candidates", lambda c: F.slice(F.col("all"), c.begin + 1, F.size(c.words)) == c.words).alias("found")) \
         .filter(F.size("found") > 0).select("digest", F.explode("found").alias("f")) \
         .select("digest", "f.window", "f.begin", (F.col("f.begin") + F.size("f.words")).alias("end")).distinct()
