@@ -133,6 +133,7 @@ def test_contamination_equals_all_windows(spark):
                     hit |= {*range(j, j + n)}
                     found |= own
         assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(found))
+    assert contamination.contamination(docs.limit(0), benchmark, ["doc_id", "n_words"]).columns == ["doc_id", "n_words", "n_hit", "items"]
     assert contamination.contamination(docs, benchmark.limit(0), ["doc_id"]).agg(F.sum("n_hit")).first()[0] == 0
 
 
