@@ -42,17 +42,22 @@ def split_words(texts: pa.Array) -> Iterator[list[bytes]]:
     return ((text or "").encode().split() for text in texts.to_pylist())
 
 
-def anchors(numbers: np.ndarray, window: int) -> np.ndarray:
-    """For each window of words the smallest hash of a run of ANCHOR words in it.
-    Equal windows have equal anchors, and neighbours mostly share one."""
-    if len(numbers) < window:
-        return np.empty(0, np.int64)
-    runs = len(numbers) - ANCHOR + 1
+def hashed_runs(numbers: np.ndarray) -> np.ndarray:
+    """A hash of each run of ANCHOR words."""
+    runs = max(0, len(numbers) - ANCHOR + 1)
     hashed = np.zeros(runs, np.uint64)
     for i in range(ANCHOR):
         hashed = (hashed ^ numbers[i:i + runs]) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(29)
+    return hashed
+
+
+def anchors(hashed: np.ndarray, window: int) -> np.ndarray:
+    """For each window of words the smallest hash of a run of ANCHOR words in it.
+    Equal windows have equal anchors, and neighbours mostly share one."""
     least, width, inside = hashed, 1, window - ANCHOR + 1
+    if len(hashed) < inside:
+        return np.empty(0, np.int64)
     while 2 * width <= inside:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = inside - width
@@ -89,12 +94,17 @@ def _mapped(df: DataFrame, rows, schema: str) -> DataFrame:
 def _anchor_uses(window: int):
     def run(batch: pa.RecordBatch) -> list:
         found, numbers = [], _Numbers()
-        for words in split_words(batch.column("text")):
-            anchor = anchors(numbers.of(words), window)
+        runs = [hashed_runs(numbers.of(words)) for words in split_words(batch.column("text"))]
+        for hashed in runs:
+            anchor = anchors(hashed, window)
             found.append(np.unique(anchor[passages(anchor, window)[0]], return_counts=True))
         sizes = [len(a) for a, _ in found]
         keys = [np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc", "digest")]
-        return [*keys, np.concatenate([a for a, _ in found]), np.concatenate([n for _, n in found])]
+        anchor, uses = (np.concatenate(column) for column in zip(*found))
+        # One passage can hold a window twice, as in a word said 21 times. Its anchor then comes again within a few words.
+        every = np.concatenate(runs).view(np.int64)
+        again = [every[i:][every[i:] == every[:-i]] for i in range(1, window - ANCHOR + 1)]
+        return [*keys, anchor, uses + np.isin(anchor, np.unique(np.concatenate(again)))]
 
     return run
 
@@ -105,7 +115,7 @@ def _shared_passages(window: int):
         row, place, compared, text, numbers = [], [], [], [], _Numbers()
         columns = zip(split_words(batch.column("text")), batch.column("repeated").to_pylist(), batch.column("hot").to_pylist())
         for i, (words, repeated, hot) in enumerate(columns):
-            anchor = anchors(numbers.of(words), window)
+            anchor = anchors(hashed_runs(numbers.of(words)), window)
             starts, ends = passages(anchor, window)
             known = np.isin(anchor[starts], repeated)
             for start, end in zip(starts[known].tolist(), ends[known].tolist()):
@@ -167,7 +177,7 @@ def _without_repeats(window: int):
         for words, (repeated, firsts) in zip(split_words(batch.column("text")), known):
             all_words, spans = len(words), np.empty((0, 2), np.int64)
             if repeated:
-                again = np.isin(anchors(numbers.of(words), window), repeated)
+                again = np.isin(anchors(hashed_runs(numbers.of(words)), window), repeated)
                 if firsts:
                     place, bits = (np.array([f[c] for f in firsts]) for c in ("place", "windows"))
                     use, offset = np.nonzero(bits[:, None] >> np.arange(window - ANCHOR + 1) & 1)

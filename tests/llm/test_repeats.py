@@ -67,3 +67,11 @@ def test_repeated_rows_and_missing_keys(spark):
     twice = repeats.remove_repeats(spark.createDataFrame(rows[1:3], "doc_id int, text string")).collect()
     assert [r.n_removed for r in twice] == [0, 0]
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+@pytest.mark.parametrize("period,words", [(1, 21), (1, 32), (2, 22), (3, 31), (12, 32), (13, 33)])
+def test_windows_that_come_again_within_a_few_words(spark, period, words):
+    chant = " ".join(f"la{i % period}" for i in range(words))
+    rows = [(1, chant), (2, " ".join(f"w{i}" for i in range(40)))]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, r.text) for r in got) == by_hand(rows)
