@@ -9,6 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ridelake.model import LINKS, SATELLITES
 from ridelake.operators.history import (
     carry_forward_max,
     change_points,
@@ -178,3 +179,21 @@ def test_surrogate_key_lookup_keeps_stored_ids(spark):
     got = {r.user_id: r.id for r in surrogate_key_lookup(rows, hub, "user_id", "users").collect()}
     want = spark.range(1).select(surrogate_id("users", F.lit(2).cast("long")).alias("x")).first().x
     assert got == {1: "legacy-id", 2: want}
+
+
+def test_vault_tables_of_hot_and_other_keys_agree(spark):
+    from ridelake.operators.vault import link_rows, satellite_rows
+    from ridelake.plans.vault import VaultInputs, build_table
+
+    r = random.Random(5)
+    rows = [(r.randrange(40), r.choice([None, 1, 2]), r.choice("AB"), r.choice([None, 30]), r.randrange(60) * 900_000, r.random() < 0.2, i)
+            for i in range(1500)]
+    changes = spark.createDataFrame(rows, "vehicle_id bigint, route_id bigint, license_plate string, capacity int, ms bigint, "
+                                          "is_deleted boolean, msg_offset bigint").withColumn("change_time", F.timestamp_millis("ms")).drop("ms")
+    one = latest_per_key_time(changes, ["vehicle_id"], "change_time")
+    wanted = {"s_vehicles": satellite_rows(SATELLITES["s_vehicles"], one, deduped=True),
+              "l_route_vehicle": link_rows(LINKS["l_route_vehicle"], one, deduped=True)}
+    for hot_rows in (0, 37, 1 << 20):  # all keys are hot, some, none
+        inputs = VaultInputs(spark, "", {"vehicles": changes}, hot_rows=hot_rows)
+        for name, rows in wanted.items():
+            assert sorted(map(repr, build_table(inputs, name).collect())) == sorted(map(repr, rows.collect()))
