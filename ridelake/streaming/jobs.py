@@ -172,7 +172,8 @@ def count_route_events(positions: DataFrame, wh: Warehouse, name: str, buckets:
     State: the first delivery (smallest offset) of every event id, divided by a
     hash bucket of the id, and changes of the window counts. Each micro-batch
     turns events whose first delivery changed into such changes (minus the old
-    row, plus the new one) and rewrites the buckets it touches. Both are
+    row, plus the new one) and adds those events to their buckets; a bucket of
+    many parts is merged. Both are
     committed together with the batch id, so that a batch that is cut off
     leaves nothing and one that is replayed isn't counted again. Late rows
     still count; nothing is dropped.
@@ -206,21 +207,26 @@ def count_route_events(positions: DataFrame, wh: Warehouse, name: str, buckets:
         firsts = batch.groupBy("event_id").agg(F.min(first).alias("f"))
         # At most ``buckets`` values.
         touched = [str(r[0]) for r in firsts.select(bucket).distinct().collect()]
-        known = ledger.read(state, "first_deliveries", first_schema, touched)
-        pair = firsts.join(known.select("event_id", F.col("f").alias("old")), "event_id", "left")
-        changed = pair.where(F.col("old").isNull() | (F.col("f.msg_offset") < F.col("old.msg_offset")))
+        known = ledger.read(state, "first_deliveries", first_schema, touched).groupBy("event_id").agg(F.min("f").alias("old"))
+        changed = firsts.join(known, "event_id", "left").where(
+            F.col("old").isNull() | (F.col("f.msg_offset") < F.col("old.msg_offset")))
+        tables = {t: dict(state["tables"].get(t, {})) for t in ("first_deliveries", "counts")}
+        written = {b: [folder] for b, folder in ledger.write("first_deliveries", changed.withColumn("bucket", bucket), ["bucket"]).items()}
+        changed = ledger.read({"tables": {"first_deliveries": written}}, "first_deliveries", changed.schema)
         made = summed(contributions("f", changed, 1).unionByName(
             contributions("old", changed.where(F.col("old").isNotNull()), -1)))
-        tables = {t: dict(state["tables"].get(t, {})) for t in ("first_deliveries", "counts")}
+        tables["first_deliveries"] |= {b: [*tables["first_deliveries"].get(b, []), *folders] for b, folders in written.items()}
+        full = [b for b, folders in tables["first_deliveries"].items() if len(folders) > MOST_FOLDERS]
+        if full:
+            firsts = ledger.read({"tables": tables}, "first_deliveries", first_schema, full).groupBy("event_id").agg(F.min("f").alias("f"))
+            merged = ledger.write("first_deliveries", firsts.withColumn("bucket", bucket), ["bucket"])
+            tables["first_deliveries"] |= {b: [folder] for b, folder in merged.items()}
         # The changes of all batches are added up once there are many of them.
         crowded = len(tables["counts"]) >= MOST_FOLDERS
         if crowded:
             made, tables["counts"] = summed(made.unionByName(ledger.read(state, "counts", counts))), {}
         written = ledger.write("counts", made.withColumn("batch", F.lit(batch_id)), ["batch"])
         tables["counts"] |= {b: [folder] for b, folder in written.items()}
-        deliveries = known.unionByName(firsts).groupBy("event_id").agg(F.min("f").alias("f"))
-        written = ledger.write("first_deliveries", deliveries.withColumn("bucket", bucket), ["bucket"])
-        tables["first_deliveries"] |= {b: [folder] for b, folder in written.items()}
         ledger.commit({"tables": tables, "batch": batch_id})
 
     _merge(rows, wh, name, merge)

@@ -74,3 +74,19 @@ def test_jobs_stopped_at_any_write_go_on(spark, data_dir, tmp_path, monkeypatch,
             run("stopped")
     Stopping.left = 0
     assert rows(run("stopped")) == whole
+
+
+@pytest.mark.parametrize("most,parts", [(16, 3), (2, 1)])
+def test_events_counted_before_are_not_written_again(spark, tmp_path, monkeypatch, most, parts):
+    monkeypatch.setattr(jobs, "MOST_FOLDERS", most)
+    schema = "event_id string, msg_offset bigint, route_number string, event_type string, speed_kmh double"
+    event = lambda key, offset, minute, speed: (key, offset, "7", f"2025-03-03T10:{minute:02}:00Z", speed)
+    # The last batch has an earlier delivery of event a, in another window.
+    for rows in ([event("a", 5, 1, 10.0), event("b", 6, 1, 20.0)], [event("a", 7, 1, 90.0), event("c", 8, 1, None)],
+                 [event("a", 1, 6, 30.0), event("d", 9, 6, 40.0)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "log"))
+    wh = Warehouse(spark, "city", str(tmp_path / "warehouse"))
+    got = jobs.count_route_events(stream, wh, "job", buckets=1).collect()
+    assert sorted((r.window_start.minute, r.events, r.avg_speed_kmh) for r in got) == [(0, 2, 20.0), (5, 2, 35.0)]
+    assert [len(f) for f in Ledger(wh, "job/windows").state()["tables"]["first_deliveries"].values()] == [parts]
