@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import in_vault_range, micros_to_ts, millis_to_ts, parse_rfc3339
 from ridelake.model import CDC_ENTITIES, POSITIONS_TABLE
-from ridelake.operators.history import latest_per_key_time, with_bucket, with_neighbours
+from ridelake.operators.history import HOT_ROWS, latest_per_key_time, rows_by_slot, with_bucket, with_neighbours
 from ridelake.session import ensure_utc
 from ridelake.sources.store import Warehouse
 from ridelake.sources.tables import changes, read_table
@@ -180,14 +180,15 @@ def dq_change_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def vault_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def vault_violations(tables: dict[str, DataFrame], hot_rows: int = HOT_ROWS) -> DataFrame:
     """Rule violations of vault tables, which Parquet cannot enforce: one row
     per table and rule with the number of offending rows (0 when it holds).
 
     Hubs: one row per key. Links: one row per driving key and load date; every
     non-NULL end has a hub row. Satellites: one row per key and valid_from, at
     most one current row per key, non-empty intervals, no overlap with the
-    next version, and ids present in the hub.
+    next version, and ids present in the hub. Versions of keys that may have
+    more than ``hot_rows`` are spread over tasks by time.
     """
     from ridelake.model import HUB_KEYS, LINKS, SATELLITES
 
@@ -221,14 +222,22 @@ def vault_violations(tables: dict[str, DataFrame]) -> DataFrame:
         report(name, "duplicate_key", dupes(sat, [key, "valid_from"]))
         report(name, "several_current", dupes(sat.where("is_current"), [key]))
         report(name, "empty_interval", sat.where(F.col("valid_to") <= F.col("valid_from")))
-        n = with_neighbours(with_bucket(sat.select(key, "valid_from", "valid_to"), "valid_from"),
-                            [key], ["valid_from"], [], prev=False, nxt=True)
+        n = sat.select(key, "valid_from", "valid_to")
+        if max(rows_by_slot(sat, key).values(), default=0) > hot_rows:
+            n = with_neighbours(with_bucket(n, "valid_from"), [key], ["valid_from"], [], prev=False, nxt=True)
+        else:
+            n = n.withColumn("next_valid_from", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
         report(name, "overlap", n.where(
             F.col("next_valid_from").isNotNull()
             & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("next_valid_from")))))
         hub = f"h_{spec.entity}"
         if hub in tables:
-            report(name, "id_without_hub", sat.select("id").distinct().join(
+            # Ids that the hub doesn't hold for the row's key, found where the keys are stored.
+            # Only if there are any, they are looked for under all other keys.
+            held = tables[hub].select(key, F.col("id").alias("__held"))
+            amiss = sat.select(key, "id").join(held, key, "left").where(
+                F.coalesce(F.col("id") != F.col("__held"), F.lit(True))).select("id").distinct()
+            report(name, "id_without_hub", amiss.limit(0) if amiss.isEmpty() else amiss.join(
                 tables[hub].select("id"), "id", "left_anti"))
     return _union(parts)
 

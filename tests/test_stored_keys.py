@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import surrogate_id
+from ridelake.plans.quality import vault_violations
 from ridelake.plans.vault import VaultInputs, load_vault
 from ridelake.sources.store import Warehouse
 
@@ -37,6 +38,18 @@ def shuffles(df, column):
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and column in line]
 
 
+def test_checks_do_not_shuffle_events(spark, inputs, tmp_path, no_broadcast):
+    wh = Warehouse(spark, "checks", str(tmp_path))
+    vault = load_vault(spark, "", TABLES, wh, inputs)
+    report = vault_violations(vault)
+    assert not shuffles(report, "position_event_id")
+    assert all(r.violations == 0 for r in report.collect())
+    # Tables read by their paths lack the buckets; results are the same.
+    plain = {n: spark.read.parquet(*vault[n].inputFiles()) for n in TABLES}
+    assert shuffles(vault_violations(plain), "position_event_id")
+    assert vault_violations(plain, hot_rows=0).collect() == report.collect()
+
+
 def test_earlier_ids_are_found_without_a_shuffle(spark, inputs, tmp_path, no_broadcast):
     wh = Warehouse(spark, "earlier", str(tmp_path))
     held = spark.createDataFrame([("event-01", "old-1"), ("event-99", "old-99")], "position_event_id string, id string").select(
@@ -54,3 +67,13 @@ def test_earlier_ids_are_found_without_a_shuffle(spark, inputs, tmp_path, no_bro
         assert not shuffles(vault[table].join(vault["h_positions"], "position_event_id"), "position_event_id")
     again = load_vault(spark, "", TABLES, wh, inputs, "v", stored_ids=True)
     assert all(sorted(map(repr, again[n].collect())) == sorted(map(repr, vault[n].collect())) for n in TABLES)
+
+
+def test_an_id_of_another_key_is_in_the_hub(spark):
+    hub = spark.createDataFrame([("a", 1), ("b", 2)], "id string, route_id long")
+    # Made-up versions: one has the id of another key, one an id that no key has.
+    versions = spark.createDataFrame([("a", 1), ("a", 2), ("x", 2)], "id string, route_id long").select(
+        "id", "route_id", F.lit("2025-03-03").cast("timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"))
+    got = {r.rule: r.violations for r in vault_violations({"h_routes": hub, "s_routes": versions}).collect() if r.table_name == "s_routes"}
+    assert got["id_without_hub"] == 1
